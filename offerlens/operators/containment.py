@@ -34,6 +34,7 @@ def contained_pairs(codes: DataFrame, values: DataFrame, keys: list[str], code:
     Returns ``keys + [code, value] + carry``.
     """
     lengths = codes.select(F.collect_set(F.length(code))).scalar()
-    subs = (values.where(F.col(value).isNotNull())
-            .select(*keys, value, *carry, F.explode(_substrings(F.col(value), lengths)).alias(code)))
+    subs = (values.where(F.col(value).isNotNull()).withColumn("_lengths", lengths)
+            .select(*keys, value, *carry,
+                    F.explode(_substrings(F.col(value), F.col("_lengths"))).alias(code)))
     return subs.join(codes.select(*keys, code), [*keys, code]).select(*keys, code, value, *carry)

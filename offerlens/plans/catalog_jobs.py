@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.cells import clean_cell, strip_space
 from offerlens.functions.keys import catalog_sku_key, offer_sku_key, offer_sku_status
 from offerlens.functions.text import company_label as company_label_of
-from offerlens.functions.text import ean13_valid, normalize_space, price_amount, split_barcodes
+from offerlens.functions.text import ean13_valid, normalize_space
 from offerlens.functions.urls import search_url
 from offerlens.operators.delta import catalog_delta as delta_of
 from offerlens.operators.delta import search_terms, with_catalog_keys
@@ -181,12 +181,6 @@ FROM result_sheet_rows
 """
 
 
-def parse_price_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct raw sheet price and its euro amount; NULL when the text has no known form."""
-    prices = t.sheets_raw(spark, folder).where(F.col("price").isNotNull()).select("price").distinct()
-    return prices.select("price", price_amount(F.col("price")).alias("amount"))
-
-
 def duplicate_catalog_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog lines repeated within one sheet file: copies and the first line number."""
     cat = t.catalog_raw(spark, folder)

@@ -47,7 +47,12 @@ def sheet_offers(sheets: DataFrame, shops: DataFrame) -> DataFrame:
     Adds ``ean_t``, ``sku_t`` (trimmed), ``sku_status``, ``offer_key`` (the shop's weak length)
     and ``key_n3`` (weak length 3). The sheet's own ``site`` label is kept as ``sheet_site``.
     """
-    offers = assign_shop(sheets.withColumnRenamed("site", "sheet_site"), shops)
+    return with_offer_keys(assign_shop(sheets.withColumnRenamed("site", "sheet_site"), shops))
+
+
+def with_offer_keys(offers: DataFrame) -> DataFrame:
+    """Add trimmed ids (``ean_t``, ``sku_t``), ``sku_status``, ``offer_key`` (the shop's weak
+    length) and ``key_n3`` (weak length 3) to offers that carry their shop's columns."""
     sku_t = strip_space(F.col("sku"))
     return (offers
             .withColumn("ean_t", strip_space(F.col("ean")))
@@ -57,6 +62,13 @@ def sheet_offers(sheets: DataFrame, shops: DataFrame) -> DataFrame:
             .withColumn("key_n3", offer_sku_key(sku_t, 3)))
 
 
+def shop_offers(offers: DataFrame, shops: DataFrame) -> DataFrame:
+    """Offers that already name their shop (``site``), with the shop's columns and offer keys."""
+    cols = shops.select("site", "base_url", "company", "missing_marker", "offer_weak_len",
+                        "catalog_sku_rule", "match_rules", "discovery")
+    return with_offer_keys(offers.join(cols, "site"))
+
+
 def has_rule(rule: str):
     return F.array_contains(F.col("match_rules"), rule)
 

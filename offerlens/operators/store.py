@@ -62,9 +62,8 @@ def number_rows(rows: DataFrame, start: Column | int, order: list[str] | None =
             .drop("_part", "_mono", "_lo", "_off"))
 
 
-def new_store_rows(candidates: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Candidates (with ``store_key``) whose key is not stored, one per key (first by ``store_key``
-    order of the remaining columns). ``stored_keys`` has one column ``store_key``."""
+def new_store_rows(candidates: DataFrame, stored_keys: DataFrame, order: list[str]) -> DataFrame:
+    """Candidates (with ``store_key``) whose key is not stored, one per key: the first in
+    ``order`` (arrival order: run, page, position). ``stored_keys`` has one column ``store_key``."""
     fresh = candidates.join(stored_keys, "store_key", "left_anti")
-    order = [c for c in candidates.columns if c != "store_key"]
-    return first_per_key(fresh, "store_key", order[:1]).select(*candidates.columns)
+    return first_per_key(fresh, "store_key", order).select(*candidates.columns)

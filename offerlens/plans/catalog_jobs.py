@@ -245,3 +245,34 @@ SELECT s.site,
      AND NOT EXISTS (SELECT 1 FROM cat c WHERE c.name = a.name)) AS stale_archive_rows
 FROM shop_profiles s
 """
+
+
+# Declared all-text layout of the catalog sheet exports: cells are never inferred as numbers,
+# so leading zeros and long barcodes survive as written.
+CATALOG_CELLS = "row_pos bigint, source_file string, product_ean string, product_name string, sku string"
+# Columns a sheet export must carry to be ingested: barcode, name and SKU.
+REQUIRED_CELLS = ("product_ean", "product_name", "sku")
+
+
+def read_catalog_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """All catalog sheet exports as one typed catalog: every cell text, file and line kept.
+
+    The export is read with the declared all-text layout; an export whose header lacks the
+    barcode, name or SKU column is rejected before anything is read.
+    """
+    path = f"{folder.rstrip('/')}/{t.CATALOG}.parquet"
+    present = set(spark.read.parquet(path).columns)
+    missing = [c for c in REQUIRED_CELLS if c not in present]
+    if missing:
+        raise ValueError(f"catalog export {path} lacks columns {missing}")
+    rows = spark.read.schema(CATALOG_CELLS).parquet(path)
+    return rows.select("row_pos", "source_file", clean_cell(F.col("product_ean")).alias("ean"),
+                       clean_cell(F.col("sku")).alias("sku"),
+                       t.clean_name(F.col("product_name")).alias("name"))
+
+
+READ_CATALOG_SHEETS_SQL = f"""
+SELECT row_pos, source_file, {q.clean('product_ean')} AS ean, {q.clean('sku')} AS sku,
+       {q.clean_name('product_name')} AS name
+FROM product_catalog
+"""

@@ -109,18 +109,29 @@ def either_code_match(spark: SparkSession, folder: str) -> DataFrame:
             .select("page_id", "site", "mpn", "plu"))
 
 
-def extract_offers_all_layouts(spark: SparkSession, folder: str) -> DataFrame:
-    """Name, price, barcode, SKU and brand of every stored product page, by its shop's layout.
+def page_offers(spark: SparkSession, folder: str, shop_filter=None) -> DataFrame:
+    """Offers of stored product pages of the selected shops (all shops by default):
+    ``page_id, site, layout, product_key, product_name, price, ean, sku, brand``.
 
     HTML layouts are parsed per page; JSON product and collection pages are read with
-    ``from_json`` on the JVM. ``product_key`` numbers the products of a collection page.
+    ``from_json`` on the JVM. ``product_key`` names the products of a collection page.
     """
     html = ~F.col("layout").startswith("json")
-    pages = shop_pages(spark, folder, html).select("page_id", "site", "layout", "body")
+    chosen = html if shop_filter is None else html & shop_filter
+    pages = shop_pages(spark, folder, chosen).select("page_id", "site", "layout", "body")
     from_html = (ex.extract(pages, ex.offer_rows, ex.OFFER_SCHEMA).dropDuplicates(["page_id"])
                  .withColumn("product_key", F.lit(None).cast("string")))
     cols = ["page_id", "site", "layout", "product_key", "product_name", "price", "ean", "sku", "brand"]
     products = (json_product_offers(spark, folder).withColumn("layout", F.lit("json_product"))
                 .withColumn("product_key", F.lit(None).cast("string")))
     listed = collection_offers(spark, folder).withColumn("layout", F.lit("json_collection"))
-    return from_html.select(*cols).unionByName(products.select(*cols)).unionByName(listed.select(*cols))
+    out = from_html.select(*cols).unionByName(products.select(*cols)).unionByName(listed.select(*cols))
+    if shop_filter is not None:
+        chosen_sites = t.profiles(spark, folder).where(shop_filter).select("site")
+        out = out.join(chosen_sites, "site", "left_semi").select(*cols)
+    return out
+
+
+def extract_offers_all_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Name, price, barcode, SKU and brand of every stored product page, by its shop's layout."""
+    return page_offers(spark, folder)

@@ -12,7 +12,7 @@ Scientific forms such as ``87.1234E+12`` and barcodes that lost a leading zero s
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space at either end, in the Unicode sense: ASCII space, tab, CR, LF, VT, FF and every
@@ -32,12 +32,29 @@ def _blank_to_null(t: Column) -> Column:
     return F.when((t == "") | (F.lower(t) == "nan") | t.isin(*BLANK_MARKERS), F.lit(None)).otherwise(t)
 
 
+def clean_stripped(t: Column) -> Column:
+    """Rules 2 and 3 on a cell that is already stripped (see ``strip_space``)."""
+    return F.regexp_replace(_blank_to_null(t), r"^([0-9]+)\.0$", "$1")
+
+
 def clean_cell(c: Column) -> Column:
     """Barcode or SKU cell as text, NULL when blank."""
-    t = _blank_to_null(strip_space(c))
-    return F.regexp_replace(t, r"^([0-9]+)\.0$", "$1")
+    return clean_stripped(strip_space(c))
 
 
 def clean_name(c: Column) -> Column:
     """Name cell: only the trim and the blank rule, so names ending in ``.0`` stay whole."""
     return _blank_to_null(strip_space(c))
+
+
+def clean_columns(df: DataFrame, keep: list[str], cells: dict[str, str], names: dict[str, str]) -> DataFrame:
+    """Clean ``cells`` (barcode/SKU rule) and ``names`` (name rule), given as output -> input.
+
+    The stripping regex runs once per cell in its own projection; the blank rules then read the
+    stripped column, instead of repeating the regex in every branch of the rule.
+    """
+    stripped = df.select(*keep, *[strip_space(F.col(src)).alias(f"_{out}")
+                                  for out, src in {**cells, **names}.items()])
+    return stripped.select(*keep,
+                           *[clean_stripped(F.col(f"_{out}")).alias(out) for out in cells],
+                           *[_blank_to_null(F.col(f"_{out}")).alias(out) for out in names])

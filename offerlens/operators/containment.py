@@ -25,6 +25,19 @@ def _substrings(value: Column, lengths: Column) -> Column:
     return F.array_distinct(F.flatten(per_len))
 
 
+def containment(codes: DataFrame, values: DataFrame) -> DataFrame:
+    """Distinct ``(value, code)`` pairs where ``code`` is a substring of ``value``.
+
+    ``codes`` has one column ``code`` and ``values`` one column ``value``, both distinct and
+    non-empty. Substrings are generated once per distinct value, whatever number of shops or rows
+    share it, and only for the lengths that occur among the codes.
+    """
+    lengths = codes.select(F.collect_set(F.length("code"))).scalar()
+    subs = (values.withColumn("_lengths", lengths)
+            .select("value", F.explode(_substrings(F.col("value"), F.col("_lengths"))).alias("code")))
+    return subs.join(codes, "code").select("value", "code")
+
+
 def contained_pairs(codes: DataFrame, values: DataFrame, keys: list[str], code: str, value: str,
                     carry: list[str]) -> DataFrame:
     """Pairs where ``codes[code]`` is a substring of ``values[value]`` within equal ``keys``.
@@ -32,9 +45,14 @@ def contained_pairs(codes: DataFrame, values: DataFrame, keys: list[str], code:
     ``codes`` holds distinct ``keys + [code]`` (NULL and empty codes must be removed by the caller:
     the empty string is inside everything). ``values`` holds ``keys + [value] + carry``.
     Returns ``keys + [code, value] + carry``.
+
+    The containment test runs once on distinct codes and distinct values; the result is then
+    joined back to the keyed rows by equality on both sides.
     """
-    lengths = codes.select(F.collect_set(F.length(code))).scalar()
-    subs = (values.where(F.col(value).isNotNull()).withColumn("_lengths", lengths)
-            .select(*keys, value, *carry,
-                    F.explode(_substrings(F.col(value), F.col("_lengths"))).alias(code)))
-    return subs.join(codes.select(*keys, code), [*keys, code]).select(*keys, code, value, *carry)
+    distinct_codes = codes.select(F.col(code).alias("code")).distinct()
+    distinct_values = (values.where(F.col(value).isNotNull())
+                       .select(F.col(value).alias("value")).distinct())
+    hits = containment(distinct_codes, distinct_values).select(
+        F.col("value").alias(value), F.col("code").alias(code))
+    return (values.join(hits, value).join(codes.select(*keys, code), [*keys, code])
+            .select(*keys, code, value, *carry))

@@ -53,10 +53,10 @@ def sheet_offers(sheets: DataFrame, shops: DataFrame) -> DataFrame:
 def with_offer_keys(offers: DataFrame) -> DataFrame:
     """Add trimmed ids (``ean_t``, ``sku_t``), ``sku_status``, ``offer_key`` (the shop's weak
     length) and ``key_n3`` (weak length 3) to offers that carry their shop's columns."""
-    sku_t = strip_space(F.col("sku"))
-    return (offers
-            .withColumn("ean_t", strip_space(F.col("ean")))
-            .withColumn("sku_t", sku_t)
+    stripped = (offers.withColumn("ean_t", strip_space(F.col("ean")))
+                .withColumn("sku_t", strip_space(F.col("sku"))))
+    sku_t = F.col("sku_t")
+    return (stripped
             .withColumn("sku_status", offer_sku_status(sku_t))
             .withColumn("offer_key", offer_sku_key(sku_t, F.col("offer_weak_len")))
             .withColumn("key_n3", offer_sku_key(sku_t, 3)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.functions.cells import clean_cell, clean_name
+from offerlens.functions.cells import clean_columns, clean_name
 
 CATALOG = "product_catalog"
 ARCHIVE = "search_archive"
@@ -34,22 +34,13 @@ def catalog_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_catalog(catalog: DataFrame) -> DataFrame:
     """Catalog cells as text keys: ``row_pos, ean, sku, name`` (see ``functions.cells``)."""
-    return catalog.select(
-        "row_pos",
-        clean_cell(F.col("product_ean")).alias("ean"),
-        clean_cell(F.col("sku")).alias("sku"),
-        clean_name(F.col("product_name")).alias("name"),
-    )
+    return clean_columns(catalog, ["row_pos"], {"ean": "product_ean", "sku": "sku"},
+                         {"name": "product_name"}).select("row_pos", "ean", "sku", "name")
 
 
 def clean_archive(archive: DataFrame) -> DataFrame:
     """Archive rows cleaned like the catalog: ``site, ean, sku, name``."""
-    return archive.select(
-        "site",
-        clean_cell(F.col("ean")).alias("ean"),
-        clean_cell(F.col("sku")).alias("sku"),
-        clean_cell(F.col("name")).alias("name"),
-    )
+    return clean_columns(archive, ["site"], {"ean": "ean", "sku": "sku"}, {"name": "name"})
 
 
 def archive_raw(spark: SparkSession, folder: str) -> DataFrame:

@@ -300,9 +300,8 @@ def title_rows(row: dict) -> list[tuple]:
 TITLE_SCHEMA = "page_id long, name string"
 
 
-def marketplace_rows(row: dict) -> list[tuple]:
-    root = _page(row)
-
+def marketplace_fields(root: Node) -> tuple:
+    """``ean, sku, brand, product_name, price`` of a marketplace-layout page."""
     def dd_text(label):
         dd = dl_value(root, label)
         return collapse_space(None if dd is None else dd.first_text())
@@ -311,10 +310,14 @@ def marketplace_rows(row: dict) -> list[tuple]:
     brand_a = None if brand_dd is None else next(brand_dd.find_all("a"), None)
     title = next((n for n in root.find_all("span") if n.get("data-test") == "title"), None)
     frags = price_fragments(root)
-    return [(row["page_id"], row["site"], dd_text("EAN"), dd_text("MPN"),
-             collapse_space(None if brand_a is None else brand_a.first_text()),
-             None if title is None else title.first_text(),
-             "" if frags is None else join_fragments(frags))]
+    return (dd_text("EAN"), dd_text("MPN"),
+            collapse_space(None if brand_a is None else brand_a.first_text()),
+            None if title is None else title.first_text(),
+            "" if frags is None else join_fragments(frags))
+
+
+def marketplace_rows(row: dict) -> list[tuple]:
+    return [(row["page_id"], row["site"], *marketplace_fields(_page(row)))]
 
 
 MARKETPLACE_SCHEMA = ("page_id long, site string, ean string, sku string, brand string, "
@@ -329,16 +332,20 @@ def _first_price_text(root: Node, layout: str):
     return None if el is None else el.first_text()
 
 
+def table_fields(root: Node, layout: str) -> tuple:
+    """``ean, sku, brand, product_name, price`` of a spec-table-layout page."""
+    sku_label, how = TABLE_SKU_LABELS[layout]
+    brand = None if layout == "th_equal" else table_value(root, "Merk", "equal")
+    return (table_value(root, "EAN", "contains"), table_value(root, sku_label, how), brand,
+            h1_name(root, layout != "th_maker"), _first_price_text(root, layout))
+
+
 def table_offer_rows(row: dict) -> list[tuple]:
     layout = row["layout"]
     root = _page(row)
     if not product_gate(root, layout, row["body"]):
         return []
-    sku_label, how = TABLE_SKU_LABELS[layout]
-    brand = None if layout == "th_equal" else table_value(root, "Merk", "equal")
-    return [(row["page_id"], row["site"], table_value(root, "EAN", "contains"),
-             table_value(root, sku_label, how), brand, h1_name(root, layout != "th_maker"),
-             _first_price_text(root, layout))]
+    return [(row["page_id"], row["site"], *table_fields(root, layout))]
 
 
 def plu_codes(root: Node) -> tuple:
@@ -362,11 +369,12 @@ def offer_rows(row: dict) -> list[tuple]:
     root = _page(row)
     if not product_gate(root, layout, row["body"]):
         return []
-    meta = meta_values(root)
-    pairs = label_pairs(root)
+    pairs: list = []
 
     def pair(label, how="contains"):
-        for lab, val in pairs:
+        if not pairs:
+            pairs.append(label_pairs(root))
+        for lab, val in pairs[0]:
             if lab is not None and ((lab == label) if how == "equal" else (label in lab)):
                 return val
         return None
@@ -376,16 +384,19 @@ def offer_rows(row: dict) -> list[tuple]:
         return None if el is None else el.first_text()
 
     if layout == "dl":
-        _, _, ean, sku, brand, name, price = marketplace_rows(row)[0]
+        ean, sku, brand, name, price = marketplace_fields(root)
     elif layout == "div_label":
+        meta = meta_values(root)
         ean, sku, brand = pair("EAN"), pair("Artikelnummer"), "None"
         name, price = meta.get("itemprop:name"), meta.get("itemprop:price")
     elif layout == "data_th":
+        meta = meta_values(root)
         ean, sku, brand = pair("EAN", "equal"), meta.get("data-id"), meta.get("data-brand")
         name, price = meta.get("og:title"), meta.get("product:price:amount")
     elif layout in TABLE_LAYOUTS:
-        _, _, ean, sku, brand, name, price = table_offer_rows(row)[0]
+        ean, sku, brand, name, price = table_fields(root, layout)
     elif layout == "og_spans":
+        meta = meta_values(root)
         ean, sku, brand = span_text("ean-product"), span_text("reference-product"), meta.get("og:brand")
         name, price = meta.get("og:title"), meta.get("product:price:amount")
     elif layout == "plu":

@@ -20,7 +20,11 @@ def reachable_listings(seeds: DataFrame, stored: DataFrame, edges: DataFrame, ma
 
     ``seeds`` and ``stored`` hold ``site, curl``; ``edges`` hold ``site, curl, dst, terminal``.
     A listing reached through a terminal edge (a numbered page) is visited but not expanded.
+    The edges and the stored set are written once, so no round recomputes how they were derived
+    (typically a parse of the listing pages).
     """
+    edges = cut_lineage(edges.select("site", "curl", "dst", "terminal"))
+    stored = cut_lineage(stored.select("site", "curl").distinct())
     start = (seeds.join(stored, ["site", "curl"], "left_semi").distinct()
              .withColumn("depth", F.lit(0)).withColumn("terminal", F.lit(False)))
     visited = cut_lineage(start)

@@ -134,7 +134,7 @@ MAX_LISTING_DEPTH = 50
 def reachable_product_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Product URLs reachable from search seeds through stored pagination, with their depth and
     whether a usable page is stored for them."""
-    facts = listing_facts(spark, folder).withColumn("curl", canonical_url(F.col("url")))
+    facts = cut_lineage(listing_facts(spark, folder).withColumn("curl", canonical_url(F.col("url"))))
     seeds = search_request_urls(spark, folder).select("site", canonical_url(F.col("url")).alias("curl"))
     next_edges = (facts.where(F.col("next_url").isNotNull())
                   .select("site", "curl", canonical_url(F.col("next_url")).alias("dst"),

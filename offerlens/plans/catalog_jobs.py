@@ -212,6 +212,26 @@ def catalog_id_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return cat.select("row_pos", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
+_E = "product_ean"
+_EAN13_CHECK = (f"(10 - list_sum(list_transform(range(1, 13), lambda i: CAST(substr({_E}, i, 1) AS INT)"
+                f" * CASE WHEN i % 2 = 1 THEN 1 ELSE 3 END)) % 10) % 10 = CAST(substr({_E}, 13, 1) AS INT)")
+
+CATALOG_ID_ANOMALIES_SQL = f"""
+SELECT row_pos, problem FROM (
+  SELECT row_pos, CASE
+    WHEN {_E} IS NULL OR {q.strip(_E)} = '' OR lower({q.strip(_E)}) = 'nan' THEN 'missing_ean'
+    WHEN contains({_E}, 'E+') THEN 'sci_notation'
+    WHEN ends_with({_E}, '.0') THEN 'float_suffix'
+    WHEN {_E} <> {q.strip(_E)} THEN 'padded'
+    WHEN regexp_full_match({_E}, '[0-9]{{12}}') THEN 'short_ean'
+    WHEN regexp_full_match({_E}, '[0-9]{{13}}') AND NOT ({_EAN13_CHECK}) THEN 'bad_checksum'
+    WHEN sku IS NULL OR {q.strip('sku')} = '' THEN 'missing_sku'
+  END AS problem
+  FROM product_catalog)
+WHERE problem IS NOT NULL
+"""
+
+
 def archive_coverage_by_shop(spark: SparkSession, folder: str) -> DataFrame:
     """Per shop: archive rows, catalog rows, new (delta) rows, and archive rows for products no
     longer in the catalog (barcode, SKU and name all absent from the cleaned catalog)."""

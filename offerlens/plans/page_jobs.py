@@ -23,6 +23,12 @@ def read_stored_pages(spark: SparkSession, folder: str, out: str | None = None)
     return spark.read.parquet(good).select(*pg.PAGE_COLUMNS)
 
 
+READ_STORED_PAGES_SQL = """
+SELECT DISTINCT page_id, run_seq, site, url, fetched_at, content_type, body FROM fetched_pages
+WHERE http_status = 200 AND body IS NOT NULL
+"""
+
+
 def fetch_health(pages: DataFrame) -> DataFrame:
     """Per shop and run: rows, pages, ok / not found / failed pages, redeliveries, fetch span.
 

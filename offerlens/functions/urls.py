@@ -41,11 +41,21 @@ def percent_encode(token: Column) -> Column:
     return F.replace(F.replace(encoded, F.lit("*"), F.lit("%2A")), F.lit("%7E"), F.lit("~"))
 
 
+def encoded_term(term: Column, separator: Column) -> Column:
+    """The term's tokens (split on runs of white space, empty pieces dropped), each percent-encoded,
+    joined by ``separator``.
+
+    Done on the whole term at once, with built-in expressions only: runs of white space become one
+    space and the ends are trimmed; ``url_encode`` then writes each remaining space as ``+`` and
+    any ``+`` of the term itself as ``%2B``, so every ``+`` in its output is a token boundary.
+    """
+    spaced = F.regexp_replace(F.regexp_replace(term, r"[\s\p{Z}]+", " "), r"^ | $", "")
+    return F.replace(percent_encode(spaced), F.lit("+"), separator)
+
+
 def search_url(term: Column, separator: Column, template: Column) -> Column:
-    """Fill a search template: tokens of the term, each percent-encoded, joined by the separator."""
-    tokens = F.filter(F.split(term, r"[\s\p{Z}]+"), lambda t: t != "")
-    encoded = F.call_function("array_join", F.transform(tokens, percent_encode), separator)
-    return F.replace(template, F.lit("{term}"), encoded)
+    """Fill a search template with the encoded term (see ``encoded_term``)."""
+    return F.replace(template, F.lit("{term}"), encoded_term(term, separator))
 
 
 def absolute(href: Column, base_url: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.cells import strip_space
-from offerlens.functions.keys import catalog_key_for_rule, catalog_sku_key
+from offerlens.functions.keys import catalog_sku_key
 
 DELTA_COLUMNS = ("ean", "sku", "name")
 
@@ -36,31 +36,38 @@ def _shops_holding(catalog: DataFrame, archive: DataFrame, col: str) -> DataFram
     return joined.withColumn(f"_{col}_sites", sites).drop(f"_{col}_value", f"_{col}_hits")
 
 
-def catalog_delta(catalog: DataFrame, archive: DataFrame, shops: DataFrame) -> DataFrame:
-    """``site, row_pos, ean, sku, name`` for each shop and each catalog row that is new for it.
+def catalog_delta(catalog: DataFrame, archive: DataFrame, shops: DataFrame,
+                  carry: tuple = ()) -> DataFrame:
+    """``site, row_pos, ean, sku, name`` (and the ``carry`` columns of the catalog) for each shop
+    and each catalog row that is new for it.
 
     ``catalog`` and ``archive`` are cleaned (``sources.tables.clean_catalog`` / ``clean_archive``);
     ``shops`` needs a ``site`` column. Repeated catalog lines stay, each with its own ``row_pos``.
+    Values derived from a catalog row alone (its SKU key) belong in ``carry``: computed once per
+    row here instead of once per (shop, row) after the explode.
     """
     all_sites = shops.select(F.array_sort(F.collect_set("site"))).scalar()
     arch = archive.select("site", *DELTA_COLUMNS)
-    cat = catalog.select("row_pos", *DELTA_COLUMNS)
+    cat = catalog.select("row_pos", *DELTA_COLUMNS, *carry)
     for col in DELTA_COLUMNS:
         cat = _shops_holding(cat, arch, col)
     covered = F.array_intersect(F.array_intersect(F.col("_ean_sites"), F.col("_sku_sites")),
                                 F.col("_name_sites"))
-    return (cat.select("row_pos", *DELTA_COLUMNS,
+    return (cat.select("row_pos", *DELTA_COLUMNS, *carry,
                        F.explode(F.array_except(all_sites, covered)).alias("site"))
-            .select("site", "row_pos", *DELTA_COLUMNS))
+            .select("site", "row_pos", *DELTA_COLUMNS, *carry))
 
 
 def with_catalog_keys(delta: DataFrame, shops: DataFrame) -> DataFrame:
-    """Add ``sku_key`` (segment rule) and ``catalog_key`` (the shop's ``catalog_sku_rule``)."""
+    """Add ``sku_key`` (segment rule) and ``catalog_key`` (the shop's ``catalog_sku_rule``).
+
+    A ``sku_key`` the delta already carries is used as it is.
+    """
     rules = shops.select("site", "catalog_sku_rule")
-    return (delta.join(rules, "site")
-            .withColumn("sku_key", catalog_sku_key(F.col("sku")))
-            .withColumn("catalog_key", catalog_key_for_rule(F.col("sku"), F.col("catalog_sku_rule")))
-            .drop("catalog_sku_rule"))
+    keyed = delta if "sku_key" in delta.columns else delta.withColumn("sku_key", catalog_sku_key(F.col("sku")))
+    whole = F.col("catalog_sku_rule") == "whole"
+    return (keyed.join(rules, "site")
+            .select(*keyed.columns, F.when(whole, F.col("sku")).otherwise(F.col("sku_key")).alias("catalog_key")))
 
 
 def search_terms(delta_keyed: DataFrame, shops: DataFrame) -> DataFrame:

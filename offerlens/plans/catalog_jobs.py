@@ -17,15 +17,25 @@ from offerlens.functions.urls import search_url
 from offerlens.operators.delta import catalog_delta as delta_of
 from offerlens.operators.delta import search_terms, with_catalog_keys
 from offerlens.plans import sql_rules as q
+from offerlens.session import cut_lineage
 from offerlens.sources import tables as t
 
 
 def shop_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Per-shop delta with catalog keys: ``site, row_pos, ean, sku, name, sku_key, catalog_key``."""
     shops = t.profiles(spark, folder)
-    cat = t.clean_catalog(t.catalog_raw(spark, folder))
+    cat = t.clean_catalog(t.catalog_raw(spark, folder)).withColumn("sku_key", catalog_sku_key(F.col("sku")))
     arch = t.clean_archive(t.archive_raw(spark, folder))
-    return with_catalog_keys(delta_of(cat, arch, shops), shops)
+    return with_catalog_keys(delta_of(cat, arch, shops, carry=("sku_key",)), shops)
+
+
+def written_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """``shop_delta`` written once to the checkpoint folder, for jobs that read it several times.
+
+    Matching reads the delta once per rule and once more to join pairs back to catalog rows;
+    without the write each read would recompute the archive lookups and the per-shop explode.
+    """
+    return cut_lineage(shop_delta(spark, folder))
 
 
 def clean_catalog_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from urllib.parse import quote
 
 import pytest
+import regex
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st_
 from pyspark.sql import functions as F
 
 from offerlens.functions.cells import clean_cell, clean_name
 from offerlens.functions.keys import catalog_sku_key, offer_sku_key, offer_sku_status
 from offerlens.functions.text import (company_label, ean13_valid, join_price, normalize_space,
                                       price_amount, split_barcodes)
-from offerlens.functions.urls import canonical_url, percent_encode, search_url
+from offerlens.functions.urls import canonical_url, encoded_term, percent_encode, search_url
 
 # SKU, catalog key (weak length 3), offer key (weak length 4).
 KEY_EXAMPLES = [
@@ -98,3 +102,17 @@ def test_urls(spark):
     assert urls == ["https://x/zoeken?q=Koelmar+%26+zonen+bv%2A~&l=36", "https://x/q=Cr%C3%A8me%20br%C3%BBl%C3%A9e"]
     enc = spark.createDataFrame([("a-b_c.d~e f",)], "t string").select(percent_encode(F.col("t")).alias("e")).first().e
     assert enc == "a-b_c.d~e%20f" or enc == "a-b_c.d~e+f"
+
+
+def _expected_encoding(term: str, sep: str) -> str:
+    tokens = [t for t in regex.split(r"[\s\p{Z}]+", term) if t]
+    return sep.join(quote(t, safe="-_.~") for t in tokens)
+
+
+@settings(max_examples=1, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(terms=st_.lists(st_.text(alphabet=" \t\n\xa0 +&*~%/éü½-_.aZ9", max_size=12), min_size=30, max_size=30))
+def test_encoded_term_equals_token_by_token_encoding(spark, terms):
+    rows = [(t, sep) for t in terms + ["", "  ", "a+b", " x  y "] for sep in ("+", "%20", "-")]
+    df = spark.createDataFrame(rows, "t string, s string")
+    got = [r.e for r in df.select(encoded_term(F.col("t"), F.col("s")).alias("e")).collect()]
+    assert got == [_expected_encoding(t, s) for t, s in rows]

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from offerlens.functions.html import Node, collapse_space, parse_html
+from offerlens.session import spread
 
 SITEMAP_NS = "http://www.sitemaps.org/schemas/sitemap/0.9"
 
@@ -51,19 +52,6 @@ def extract(pages: DataFrame, extractor: Callable[[dict], list[tuple]], schema:
     return spread(pages).mapInPandas(run, schema)
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Use the whole cluster for per-page Python work.
-
-    A scan yields one partition per file split; a table stored as a few large row groups would
-    leave most cores idle. Only then are pages redistributed (round robin, no key skew); a scan
-    that already has enough partitions is left alone, so large inputs are never shuffled here.
-    """
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < target:
-        return pages.repartition(target)
-    return pages
-
-
 def _split_fields(schema: str) -> list[str]:
     fields, depth, cur = [], 0, ""
     for ch in schema:

@@ -17,14 +17,14 @@ from offerlens.functions.urls import search_url
 from offerlens.operators.delta import catalog_delta as delta_of
 from offerlens.operators.delta import search_terms, with_catalog_keys
 from offerlens.plans import sql_rules as q
-from offerlens.session import cut_lineage
+from offerlens.session import cut_lineage, spread
 from offerlens.sources import tables as t
 
 
 def shop_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Per-shop delta with catalog keys: ``site, row_pos, ean, sku, name, sku_key, catalog_key``."""
     shops = t.profiles(spark, folder)
-    cat = t.clean_catalog(t.catalog_raw(spark, folder)).withColumn("sku_key", catalog_sku_key(F.col("sku")))
+    cat = spread(t.clean_catalog(t.catalog_raw(spark, folder))).withColumn("sku_key", catalog_sku_key(F.col("sku")))
     arch = t.clean_archive(t.archive_raw(spark, folder))
     return with_catalog_keys(delta_of(cat, arch, shops, carry=("sku_key",)), shops)
 

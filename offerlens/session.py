@@ -67,3 +67,17 @@ def cut_lineage(df):
     """Materialize ``df`` in the checkpoint folder so later stages do not recompute its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Use the whole cluster for per-row work on a small scan.
+
+    A scan yields one partition per file split, so a table stored as a few small files leaves
+    most cores idle, and work that multiplies rows (one catalog row per shop) or runs Python stays
+    in those few tasks. Only then are rows redistributed, round robin, so no key can skew them; a
+    scan that already has enough partitions is left alone, so large inputs are never shuffled here.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

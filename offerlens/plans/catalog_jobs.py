@@ -91,19 +91,23 @@ SELECT site, row_pos FROM delta
 """
 
 
-def read_site_archive(spark: SparkSession, folder: str, site: str = "bergdirect") -> DataFrame:
-    """One shop's archive of already-searched products, cleaned like the catalog.
+def read_site_archive(spark: SparkSession, folder: str, site: str | None = None) -> DataFrame:
+    """One shop's archive of already-searched products, cleaned like the catalog; every shop's
+    archive when no ``site`` is given. Repeated rows stay.
 
-    The partition filter on ``site`` is pushed into the scan.
+    The filter on ``site`` (exact, case-sensitive) is pushed into the scan, so an archive stored
+    partitioned by shop is read for that shop only.
     """
-    arch = t.archive_raw(spark, folder).where(F.col("site") == site)
+    arch = t.archive_raw(spark, folder)
+    if site is not None:
+        arch = arch.where(F.col("site") == site)
     return arch.select("site", clean_cell(F.col("ean")).alias("ean"),
                        clean_cell(F.col("sku")).alias("sku"), clean_cell(F.col("name")).alias("name"))
 
 
 READ_SITE_ARCHIVE_SQL = f"""
 SELECT site, {q.clean('ean')} AS ean, {q.clean('sku')} AS sku, {q.clean('name')} AS name
-FROM search_archive WHERE site = 'bergdirect'
+FROM search_archive
 """
 
 

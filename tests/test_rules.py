@@ -16,6 +16,9 @@ from offerlens.functions.keys import catalog_sku_key, offer_sku_key, offer_sku_s
 from offerlens.functions.text import (company_label, ean13_valid, join_price, normalize_space,
                                       price_amount, split_barcodes)
 from offerlens.functions.urls import canonical_url, encoded_term, percent_encode, search_url
+from offerlens.plans.catalog_jobs import READ_SITE_ARCHIVE_SQL, read_site_archive
+
+from conftest import assert_same
 
 # SKU, catalog key (weak length 3), offer key (weak length 4).
 KEY_EXAMPLES = [
@@ -116,3 +119,9 @@ def test_encoded_term_equals_token_by_token_encoding(spark, terms):
     df = spark.createDataFrame(rows, "t string, s string")
     got = [r.e for r in df.select(encoded_term(F.col("t"), F.col("s")).alias("e")).collect()]
     assert got == [_expected_encoding(t, s) for t, s in rows]
+
+
+def test_read_site_archive_reads_one_shop(spark, small):
+    site = read_site_archive(spark, small).groupBy("site").count().orderBy(F.desc("count"), "site").first().site
+    assert_same(read_site_archive(spark, small, site), READ_SITE_ARCHIVE_SQL + f" WHERE site = '{site}'", small)
+    assert read_site_archive(spark, small, site + "-none").count() == 0

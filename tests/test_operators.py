@@ -15,6 +15,7 @@ from offerlens.operators import store as st
 from offerlens.operators.containment import contained_pairs
 from offerlens.operators.delta import catalog_delta
 from offerlens.operators.discovery import reachable_listings
+from offerlens.plans import catalog_jobs, matching_jobs, page_jobs
 from offerlens.plans.store_jobs import insert_ignore
 
 CODES = st_.text(alphabet="AB12-", min_size=1, max_size=4)
@@ -134,3 +135,22 @@ def test_reachability_with_cycle_terminal_edges_and_depth_limit(spark):
                              as_df([("s", a, b, t) for a, b, t in edges],
                                    "site string, curl string, dst string, terminal boolean"), 3)
     assert {r.curl: r.depth for r in got.collect()} == _brute_reach(seeds, stored, edges, 3)
+
+
+def _executed_plan(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_matching_plans_are_equi_joins_without_python(spark, small):
+    for job in (matching_jobs.matched_offers_with_lists, matching_jobs.cross_field_pairs,
+                catalog_jobs.catalog_delta, catalog_jobs.search_request_urls):
+        plan = _executed_plan(job(spark, small))
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
+                     "ArrowEvalPython", "MapInPandas"):
+            assert node not in plan, (job.__name__, node)
+
+
+def test_scans_read_only_needed_columns(spark, small):
+    plan = page_jobs.canonical_url_dedup(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "body" not in plan and "content_type" not in plan

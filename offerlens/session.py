@@ -17,6 +17,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Page bodies go to Python in Arrow batches. Web pages run to hundreds of kilobytes, so the
+    # default of 10,000 rows per batch could hold gigabytes in one Python worker; a few hundred
+    # pages per batch, together with the byte cap, keep a batch in the tens of megabytes.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
     "spark.ui.enabled": "false",
 }
 

@@ -7,8 +7,9 @@ whole-row anti join: a row whose three values occur in three different archive r
 
 Plan: the archive is aggregated per (column, value) into the set of shops holding that value, so
 each lookup has one row per distinct value and the catalog joins it by equality. NULL values never
-enter a join (a hot NULL key would land in one task); the shops holding a NULL in a column come
-from a one-row scalar subquery instead. The catalog row is then not new for the shops present in
+match in that join (the lookup holds none) and carry a per-row salt in the join key, so a hot NULL
+never lands in one task; the shops holding a NULL in a column come from a one-row scalar subquery
+instead. The catalog row is then not new for the shops present in
 all three sets, and new for every other shop. The shop list and every per-row set are bounded by
 the number of shops, so nothing grows with the data except the joined tables themselves.
 """
@@ -25,15 +26,26 @@ DELTA_COLUMNS = ("ean", "sku", "name")
 
 
 def _shops_holding(catalog: DataFrame, archive: DataFrame, col: str) -> DataFrame:
-    """Add ``<col>_sites``: the shops whose archive holds the catalog row's value of ``col``."""
+    """Add ``<col>_sites``: the shops whose archive holds the catalog row's value of ``col``.
+
+    The join key is the value plus a salt: 0 for every value, the row's ``row_pos`` for a NULL.
+    A NULL never matches (the lookup holds no NULL), and in a shuffled join the NULL rows spread
+    over all partitions instead of hashing to one.
+    """
+    salt = f"_{col}_salt"
     lookup = (archive.where(F.col(col).isNotNull())
               .groupBy(F.col(col).alias(f"_{col}_value"))
-              .agg(F.collect_set("site").alias(f"_{col}_hits")))
+              .agg(F.collect_set("site").alias(f"_{col}_hits"))
+              .withColumn(salt, F.lit(0).cast("long")))
     null_holders = archive.where(F.col(col).isNull()).select(F.collect_set("site")).scalar()
-    joined = catalog.join(lookup, catalog[col] == lookup[f"_{col}_value"], "left")
+    salted = catalog.withColumn(salt, F.when(F.col(col).isNull(), F.col("row_pos")).otherwise(F.lit(0))
+                                .cast("long"))
+    joined = salted.join(lookup, (salted[col] == lookup[f"_{col}_value"]) & (salted[salt] == lookup[salt]),
+                         "left")
     sites = (F.when(F.col(col).isNull(), null_holders)
              .otherwise(F.coalesce(F.col(f"_{col}_hits"), F.array().cast("array<string>"))))
-    return joined.withColumn(f"_{col}_sites", sites).drop(f"_{col}_value", f"_{col}_hits")
+    return (joined.withColumn(f"_{col}_sites", sites)
+            .drop(f"_{col}_value", f"_{col}_hits", salted[salt], lookup[salt]))
 
 
 def catalog_delta(catalog: DataFrame, archive: DataFrame, shops: DataFrame,

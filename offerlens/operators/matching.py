@@ -69,6 +69,25 @@ def shop_offers(offers: DataFrame, shops: DataFrame) -> DataFrame:
     return with_offer_keys(offers.join(cols, "site"))
 
 
+def left_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str],
+                spread_by: tuple = ("url",)) -> DataFrame:
+    """``rows.join(lookup, keys, "left")`` for a ``lookup`` with no NULL keys.
+
+    A row with a NULL key cannot match, yet a plain shuffled join would send every such row of a
+    shop (offers without a SKU or barcode, possibly a third of them) to one partition. Such rows
+    carry a salt, a hash of their ``spread_by`` columns (plain input columns, cheap to hash), as
+    an extra join key, so they spread over all partitions; every other row carries 0, as does
+    every lookup row.
+    """
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    salt = F.when(any_null, F.xxhash64(*[F.col(c) for c in spread_by])).otherwise(F.lit(0).cast("long"))
+    return (rows.withColumn("_salt", salt)
+            .join(lookup.withColumn("_salt", F.lit(0).cast("long")), [*keys, "_salt"], "left")
+            .drop("_salt"))
+
+
 def has_rule(rule: str):
     return F.array_contains(F.col("match_rules"), rule)
 
@@ -126,9 +145,8 @@ def matched_offers(offers: DataFrame, delta_keyed: DataFrame, catalog: DataFrame
     ean_lists = ordered_list(ean_pairs(cand, delta_keyed), ["site", "ean_t"], "catalog_ean",
                              "ean_matches")
     any_hits = any_ean_hits(cand, catalog).withColumn("any_ean", F.lit(True))
-    return (cand.join(sku_lists, ["site", "offer_key"], "left")
-            .join(ean_lists, ["site", "ean_t"], "left")
-            .join(any_hits, ["site", "ean_t"], "left")
+    with_lists = left_lookup(left_lookup(cand, sku_lists, ["site", "offer_key"]), ean_lists, ["site", "ean_t"])
+    return (left_lookup(with_lists, any_hits, ["site", "ean_t"])
             .where(F.col("sku_matches").isNotNull() | F.col("ean_matches").isNotNull()
                    | F.col("any_ean").isNotNull())
             .withColumn("sku_matches", F.coalesce("sku_matches", F.lit("")))
@@ -176,5 +194,5 @@ def raw_id_matches(offers: DataFrame, delta: DataFrame) -> DataFrame:
     skus = delta.where(F.col("sku").isNotNull()).select("site", F.col("sku").alias("sku_t")).distinct()
     eans = eans.withColumn("_e", F.lit(True))
     skus = skus.withColumn("_s", F.lit(True))
-    return (cand.join(eans, ["site", "ean_t"], "left").join(skus, ["site", "sku_t"], "left")
+    return (left_lookup(left_lookup(cand, eans, ["site", "ean_t"]), skus, ["site", "sku_t"])
             .where(F.col("_e").isNotNull() | F.col("_s").isNotNull()).drop("_e", "_s"))

@@ -69,16 +69,20 @@ def shop_offers(offers: DataFrame, shops: DataFrame) -> DataFrame:
     return with_offer_keys(offers.join(cols, "site"))
 
 
-def left_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str],
-                spread_by: tuple = ("url",)) -> DataFrame:
+# Input columns that tell offer rows apart, cheap to hash: the offer item of a page, its URL.
+SPREAD_COLUMNS = ("item", "url")
+
+
+def left_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
     """``rows.join(lookup, keys, "left")`` for a ``lookup`` with no NULL keys.
 
     A row with a NULL key cannot match, yet a plain shuffled join would send every such row of a
     shop (offers without a SKU or barcode, possibly a third of them) to one partition. Such rows
-    carry a salt, a hash of their ``spread_by`` columns (plain input columns, cheap to hash), as
-    an extra join key, so they spread over all partitions; every other row carries 0, as does
-    every lookup row.
+    carry a salt, a hash of their ``SPREAD_COLUMNS`` (all columns when they have none), as an
+    extra join key, so they spread over all partitions; every other row carries 0, as does every
+    lookup row.
     """
+    spread_by = [c for c in SPREAD_COLUMNS if c in rows.columns] or rows.columns
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()

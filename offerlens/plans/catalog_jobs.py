@@ -146,6 +146,20 @@ def search_request_urls(spark: SparkSession, folder: str) -> DataFrame:
     return terms.groupBy("site", url.alias("url")).agg(F.count(F.lit(1)).alias("terms"))
 
 
+# Terms split on runs of white space (ASCII white space, vertical tab included, and Unicode
+# separators), empty pieces dropped, each piece percent-encoded, joined by the shop's separator
+# (through a space, which no encoded piece contains).
+SEARCH_REQUEST_URLS_SQL = f"""
+WITH {q.DELTA_CTES}, {SEARCH_TERMS_CTE},
+t AS (SELECT site, term FROM terms WHERE term IS NOT NULL AND {q.strip('term')} <> ''),
+u AS (SELECT t.site, replace(s.search_template, '{{term}}', replace(array_to_string(list_transform(
+        list_filter(regexp_split_to_array(t.term, '[\\s\\x0B\\pZ]+'), lambda x: x <> ''),
+        lambda x: url_encode(x)), ' '), ' ', s.term_separator)) AS url
+      FROM t JOIN shop_profiles s USING (site))
+SELECT site, url, count(*) AS terms FROM u GROUP BY site, url
+"""
+
+
 def company_label(spark: SparkSession, folder: str) -> DataFrame:
     """Each shop's company label: its address without ``https://www.``."""
     shops = t.profiles(spark, folder)

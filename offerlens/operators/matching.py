@@ -149,8 +149,10 @@ def matched_offers(offers: DataFrame, delta_keyed: DataFrame, catalog: DataFrame
     ean_lists = ordered_list(ean_pairs(cand, delta_keyed), ["site", "ean_t"], "catalog_ean",
                              "ean_matches")
     any_hits = any_ean_hits(cand, catalog).withColumn("any_ean", F.lit(True))
-    with_lists = left_lookup(left_lookup(cand, sku_lists, ["site", "offer_key"]), ean_lists, ["site", "ean_t"])
-    return (left_lookup(with_lists, any_hits, ["site", "ean_t"])
+    # Both barcode lookups share their key: joined to each other first (one row per distinct
+    # barcode), so the offers are shuffled once for barcodes and once for SKU keys.
+    by_barcode = ean_lists.join(any_hits, ["site", "ean_t"], "full")
+    return (left_lookup(left_lookup(cand, sku_lists, ["site", "offer_key"]), by_barcode, ["site", "ean_t"])
             .where(F.col("sku_matches").isNotNull() | F.col("ean_matches").isNotNull()
                    | F.col("any_ean").isNotNull())
             .withColumn("sku_matches", F.coalesce("sku_matches", F.lit("")))

@@ -1,0 +1,45 @@
+"""Connected components of a link table, without gathering links anywhere."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from offerlens.session import cut_lineage
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of the links ``a, b``; the component is its smallest node.
+
+    Alternates the two star steps of Kiveris et al. (2014): every node's larger neighbours are
+    linked to its smallest neighbour, then its smaller ones. Each step is a minimum per key and an
+    equi-join, and the number of steps grows with the logarithm of the longest chain. Every second
+    step is written to the checkpoint folder, which also cuts the lineage.
+    """
+    links = cut_lineage(links.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = _state(links)
+    while state[0]:
+        both = _both_ways(links)
+        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = large.distinct()
+        low = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(low, "a").select(F.explode(F.array(
+            F.struct(F.col("b").alias("a"), F.col("m").alias("b")),
+            F.struct(F.col("a"), F.col("m").alias("b")))).alias("x")).select("x.*")
+        links = cut_lineage(small.where("a <> b").distinct())
+        before, state = state, _state(links)
+        if state == before:
+            break
+    roots = links.select(F.col("b").alias("node")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        roots.select("node", F.col("node").alias("component")))

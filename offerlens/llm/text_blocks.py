@@ -2,8 +2,8 @@
 
 Python workers receive texts in Arrow batches. Cutting and hashing the words of a whole block of
 texts in a few array passes costs a few nanoseconds per byte, where a loop over words costs
-hundreds. Words are runs of bytes other than space and the control characters 9 to 13, so no
-UTF-8 character is ever cut.
+hundreds. Words are runs of bytes other than space and the control characters 9 to 13 or, with
+``plain``, runs of digits, lower-cased letters and non-ASCII characters. No UTF-8 character is cut.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ _HASH_BYTES = 1 << 20      # longest stretch hashed with one table of powers
 _BASE = 0x9E3779B97F4A7C15
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
+_IS_PLAIN = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
+_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _BYTE_CODES = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64)
 _POWERS: list[np.ndarray] = []
 
@@ -84,7 +86,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), offsets
 
 
-def blocks(column: pa.Array, hashes: bool = True) -> Iterator[Block]:
+def blocks(column: pa.Array, plain: bool = False) -> Iterator[Block]:
     """The texts of a string column in blocks, with their words."""
     if not len(column):
         return
@@ -94,7 +96,9 @@ def blocks(column: pa.Array, hashes: bool = True) -> Iterator[Block]:
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
         low = offsets[row]
         data, bounds = everything[low:offsets[last]], offsets[row:last + 1] - low
-        inside = _IS_WORD[data]
+        if plain:
+            data = _LOWER[data]
+        inside = (_IS_PLAIN if plain else _IS_WORD)[data]
         first = inside.copy()
         first[1:] &= ~inside[:-1]
         final = inside.copy()
@@ -104,7 +108,7 @@ def blocks(column: pa.Array, hashes: bool = True) -> Iterator[Block]:
         final[edges - 1] = inside[edges - 1]
         starts, ends = np.flatnonzero(first), np.flatnonzero(final) + 1
         yield Block(range(row, last), data, bounds, starts, ends, np.searchsorted(starts, bounds),
-                    hash_spans(data, starts, ends) if hashes else np.empty(0, np.uint64))
+                    hash_spans(data, starts, ends))
         row = last
 
 
@@ -117,3 +121,15 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total = mix(total + words[k:len(words) - size + 1 + k])
     return np.unique(total)
+
+
+def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all strings of ``size`` bytes in ``data``, which has at least that many."""
+    power, inverse = _powers()
+    out, step = [], _HASH_BYTES - size
+    for low in range(0, len(data) - size + 1, step):
+        part = data[low:low + step + size - 1]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[part] * power[:len(part)], out=sums[1:])
+        out.append(mix((sums[size:] - sums[:-size]) * inverse[:len(part) - size + 1]))
+    return np.concatenate(out)

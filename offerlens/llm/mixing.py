@@ -152,8 +152,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Every document as often as the mix wants it, numbered by ``copy``."""
     model = _language_model(docs)
     written = run_folder(spark, "domain-members")
-    with_domains(docs.select("doc_id", "text"), model).drop("text").write.parquet(written)
-    steps = fit_rates(spark.read.parquet(written), list(LANGUAGE_SHARES.values()))
-    mixed = with_rates(with_domains(docs, model), steps).where("copies > 0")
+    with_domains(docs, model).write.parquet(written)
+    members = spark.read.parquet(written)
+    mixed = with_rates(members, fit_rates(members, list(LANGUAGE_SHARES.values()))).where("copies > 0")
     return mixed.select(*docs.columns, "n_tokens", "rate", F.explode(
         F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))

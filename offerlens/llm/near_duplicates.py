@@ -8,8 +8,9 @@ threshold. Documents with equal sets form one *text*; only texts are compared.
    wanted probability (`band_plan`).
 2. In each bucket every text is checked against one hub, on the full n-gram sets. That is linear
    in the size of the bucket, so thousands of near copies never produce all their pairs.
-3. Links join texts into classes. Where a bucket still holds several classes, their texts are
-   checked across the classes, so no link is lost because neither side was the hub.
+3. Links join texts into classes. A bucket that still holds several classes gets another hub, until
+   two turns find no more links; small buckets are checked pair by pair at once. So two similar texts
+   meet in one class even when neither is similar to the first hub.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ NGRAM = 5
 THRESHOLD = 0.8
 RECALL = 0.999
 MAX_HASHES = 320
+FRUITLESS_TURNS = 2   # hubs in a row without a new link before the search ends
+SMALL_BUCKET = 16     # texts; up to here all pairs cost no more than a few hubs
 
 
 def band_plan(threshold: float = THRESHOLD, recall: float = RECALL,
@@ -138,21 +141,33 @@ def near_duplicates(docs: DataFrame, n: int = NGRAM, threshold: float = THRESHOL
     links = cut_lineage(_verified(stars, grams, threshold))
     classes = components(links)
 
-    # Buckets that still hold several classes: check their texts across the classes.
-    named = members.join(classes.withColumnRenamed("node", "t"), "t", "left").withColumn(
-        "component", F.coalesce("component", "t"))
-    mixed = named.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = cut_lineage(named.join(mixed.where("low < high"), ["band", "key"]).select(
-        "band", "key", "hub", "t", "n_grams", "component"))
-    other = open_.select("band", "key", F.col("t").alias("b"), F.col("n_grams").alias("m"),
-                         F.col("component").alias("other"))
-    rest = (open_.withColumnRenamed("t", "a").join(other, ["band", "key"])
-            .where((F.col("component") < F.col("other")) & (F.col("a") != F.col("hub")) & (F.col("b") != F.col("hub"))
-                   & (F.least("n_grams", "m") >= threshold * F.greatest("n_grams", "m")))
-            .select("a", "b").distinct())
-    more = cut_lineage(_verified(rest, grams, threshold))
-    links = links.unionByName(more)
-    classes = components(links)
+    # Buckets that still hold several classes: small ones are checked pair by pair across the
+    # classes, all of them against one hub after another until no hub finds another link.
+    turn = fruitless = 0
+    while fruitless < FRUITLESS_TURNS:
+        turn += 1
+        named = members.join(classes.withColumnRenamed("node", "t"), "t", "left").withColumn(
+            "component", F.coalesce("component", "t"))
+        hub = F.min(F.struct(F.xxhash64("t", F.lit(turn)), "t", "component", "n_grams")).alias("h")
+        mixed = named.groupBy("band", "key").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), hub)
+        open_ = cut_lineage(named.join(mixed.where("low < high"), ["band", "key"]).select(
+            "band", "key", "hub", "n", "h", F.col("t").alias("a"), "n_grams", "component"))
+        rest = open_.where("component <> h.component").selectExpr("a", "h.t AS b", "n_grams", "h.n_grams AS m")
+        if turn == 1:
+            small = open_.where(F.col("n") <= SMALL_BUCKET)
+            other = small.selectExpr("band", "key", "a AS b", "n_grams AS m", "component AS other")
+            rest = rest.unionByName(small.join(other, ["band", "key"]).where("component < other").select(
+                "a", "b", "n_grams", "m"))
+        rest = rest.where(F.least("n_grams", "m") >= threshold * F.greatest("n_grams", "m")).select(
+            F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        more = cut_lineage(_verified(rest, grams, threshold))
+        if more.isEmpty():
+            fruitless += 1
+            continue
+        fruitless = 0
+        links = links.unionByName(more)
+        classes = components(links)
 
     degrees = links.select(F.explode(F.array("a", "b")).alias("t")).groupBy("t").agg(F.count("*").alias("n_links"))
     texts = copies.select("text_key", F.col("r.doc_id").alias("t"), "n_copies").join(

@@ -151,10 +151,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the rules reject.
 
-    The verdict depends on the text alone, so it is computed again beside the text instead of
-    joined to it: no text is shuffled, and repeated or missing ids cannot go wrong.
+    Texts and measures are written side by side and read back: no text is shuffled, none is measured
+    twice, and repeated or missing ids cannot go wrong.
     """
     measured = run_folder(spark, "text-measures")
-    text_measures(docs, []).write.parquet(measured)
-    model = fit_rules(spark.read.parquet(measured))
-    return judge(text_measures(docs, docs.columns), model).where("kept").select(docs.columns)
+    text_measures(docs, docs.columns).write.parquet(measured)
+    measures = spark.read.parquet(measured)
+    return judge(measures, fit_rules(measures)).where("kept").select(docs.columns)

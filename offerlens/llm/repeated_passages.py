@@ -5,10 +5,12 @@ id. All strings are judged on the texts as they came in.
 
 Most of a text is unique, so strings are not compared one by one. Each string of `LENGTH` bytes has
 a *key*: the smallest hash among the shorter strings inside it. Neighbouring strings mostly share
-their key, and equal strings always do. Only strings whose key occurs in several documents are
-hashed themselves; the smallest document of each hash keeps it, the others lose it. Both steps are
-minima per key, which combine before the shuffle, so a passage in a third of all documents is no
-larger a group than any other.
+their key, and equal strings always do. A *stretch* is a run of strings with one key. Only stretches
+whose key occurs in several documents matter. Equal ones belong to the smallest document that has
+them. Where stretches of one key differ, as at the ends of a passage, their strings are compared.
+
+All of these are minima per key, which combine before the shuffle, so a passage in a third of all
+documents is no larger a group than any other.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm.text_blocks import text_bytes, window_hashes
+from offerlens.llm.text_blocks import mix, text_bytes, window_hashes
 from offerlens.session import run_folder
 from offerlens.sources.tables import read_table
 
@@ -54,24 +56,64 @@ def _document_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 [pa.array(keys), pa.array(np.full(len(keys), ids[i], np.int64))], ["key", "doc_id"])
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and place of every string whose key is among the third column's."""
+STRETCH = "key long, content long, doc_id long, start int, size int, strings array<int>"
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches whose key is among the third column's.
+
+    ``content`` is the hash of all strings of a stretch, and ``strings`` a short hash of each, given
+    once per content and task.
+    """
+    listed: set[int] = set()
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for i, data in _rows(batch.column(1)):
-            wanted = np.array(batch.column(2)[i].as_py(), np.int64).view(np.uint64)
-            starts = np.flatnonzero(np.isin(_keys(data), wanted))
+            wanted = batch.column(2)[i].values.to_numpy(zero_copy_only=False).view(np.uint64)
+            keys, hashes = _keys(data), window_hashes(data, LENGTH)
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            sizes = np.diff(np.append(starts, len(keys)))
+            contents = mix(np.add.reduceat(mix(hashes + np.arange(len(keys), dtype=np.uint64)
+                                               - np.repeat(starts, sizes).astype(np.uint64)), starts))
+            found = np.isin(keys[starts], wanted)
+            starts, sizes, contents = starts[found], sizes[found], contents[found].view(np.int64)
+            short = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            strings = []
+            for content, start, size in zip(contents.tolist(), starts, sizes, strict=True):
+                strings.append(None if content in listed else short[start:start + size])
+                listed.add(content)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(window_hashes(data, LENGTH)[starts].view(np.int64)),
-                 pa.array(np.full(len(starts), ids[i], np.int64)), pa.array(starts.astype(np.int32))],
-                ["string", "doc_id", "start"])
-
-
-def _cut(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, int]:
-    """Bytes left without the strings at ``starts``, and the number of gaps."""
+                [pa.array(keys[starts].view(np.int64)), pa.array(contents), pa.array(np.full(len(starts), ids[i], np.int64)),
+                 pa.array(starts.astype(np.int32)), pa.array(sizes.astype(np.int32)),
+                 pa.array(strings, pa.list_(pa.int32()))], [x.split()[0] for x in STRETCH.split(", ")])
+
+
+def _gone(stretches: DataFrame) -> DataFrame:
+    """``doc_id, spans``: the strings that a smaller document has, as first start and last start."""
+    contents = stretches.groupBy("key", "content").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("strings").alias("strings"))
+    several = contents.groupBy("key").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b")
+    strings = contents.join(several, "key").select("key", "content", "first", F.posexplode("strings").alias("place", "s"))
+    owners = strings.groupBy("key", "s").agg(F.min("first").alias("owner"))
+    # Strings of a stretch that an even smaller document has in another stretch.
+    other = strings.join(owners, ["key", "s"]).where("owner < first").groupBy("key", "content").agg(
+        F.collect_list(F.struct("place", "owner")).alias("other"))
+    known = contents.select("key", "content", "first", "last").join(other, ["key", "content"], "left").where(
+        "first < last OR other IS NOT NULL").drop("last")
+    whole = F.when(F.col("doc_id") > F.col("first"), F.array(F.struct(
+        F.col("start").alias("a"), (F.col("start") + F.col("size") - 1).alias("b"))))
+    single = F.transform(F.filter("other", lambda x: x.owner < F.col("doc_id")), lambda x: F.struct(
+        (F.col("start") + x.place).alias("a"), (F.col("start") + x.place).alias("b")))
+    return stretches.drop("strings").join(known, ["key", "content"]).select(
+        "doc_id", F.coalesce(whole, single).alias("spans")).where(F.size("spans") > 0).groupBy("doc_id").agg(
+        F.flatten(F.collect_list("spans")).alias("spans"))
+
+
+def _cut(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, int]:
+    """Bytes left without the strings that start from ``first`` to ``last``, and the number of gaps."""
     edges = np.zeros(len(data) + 1, np.int64)
-    np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + LENGTH, -1)
+    np.add.at(edges, first, 1)
+    np.add.at(edges, last + LENGTH, -1)
     gone = np.cumsum(edges[:-1]) > 0
     return data[~gone], int(gone[:1].sum() + np.count_nonzero(gone[1:] & ~gone[:-1]))
 
@@ -81,8 +123,8 @@ def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = text_bytes(batch.column(1))
         rows = []
         for i in range(len(batch)):
-            own, starts = data[offsets[i]:offsets[i + 1]], batch.column(2)[i].as_py()
-            kept, spans = _cut(own, np.array(starts, np.int64)) if starts else (own, 0)
+            own, gone = data[offsets[i]:offsets[i + 1]], batch.column(2)[i].values
+            kept, spans = _cut(own, *(x.to_numpy(zero_copy_only=False) for x in gone.flatten())) if gone else (own, 0)
             kept = kept.tobytes()
             rows.append((len(own), len(own) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
         columns = list(zip(*rows, strict=True)) or [()] * 5
@@ -103,15 +145,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     keys = docs.mapInArrow(_document_keys, "key long, doc_id long")
     several = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     wanted = keys.join(several.select("key"), "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
-    folder = run_folder(spark, "repeated-strings")
-    docs.join(wanted, "doc_id").select("doc_id", "text", "keys").mapInArrow(
-        _strings, "string long, doc_id long, start int").write.parquet(folder)
-    strings = spark.read.parquet(folder)
-    first = strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
-        "first < last")
-    gone = strings.join(first, "string").where("doc_id > first").groupBy("doc_id").agg(
-        F.collect_list("start").alias("starts"))
-    return docs.join(gone, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
+    folder = run_folder(spark, "repeated-stretches")
+    docs.join(wanted, "doc_id").select("doc_id", "text", "keys").mapInArrow(_stretches, STRETCH).write.parquet(folder)
+    gone = _gone(spark.read.parquet(folder))
+    return docs.join(gone, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _remaining, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 

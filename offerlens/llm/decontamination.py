@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.session import run_folder
+from offerlens.session import cut_lineage
 from offerlens.sources.tables import read_table
 
 WINDOW = 10
@@ -67,10 +67,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     no hits. Benchmark rows without words or without ``item_id`` are ignored, repeated items count
     once. Further columns are ignored.
     """
-    spark = docs.sparkSession
-    folder = run_folder(spark, "benchmark-windows")
-    benchmark_windows(benchmark.where("item_id IS NOT NULL")).write.parquet(folder)
-    windows = spark.read.parquet(folder)
+    windows = cut_lineage(benchmark_windows(benchmark.where("item_id IS NOT NULL")))
     facts = windows.agg(F.count("*"), F.collect_set("size")).first()          # sizes: 1 to WINDOW
     bits = min(MAX_BITS, max(1 << 16, 1 << (64 * facts[0]).bit_length()))
     bitmap = _bitmap(windows, bits)
@@ -87,10 +84,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     nothing = "array<struct<start:int,gram:array<string>>>"
     words = docs.select("doc_id", normal_words(F.col("text")).alias("words"))
-    folder = run_folder(spark, "benchmark-suspects")
-    words.select("doc_id", F.size("words").cast("long").alias("n_words"), F.concat(
-        F.array().cast(nothing), *(suspects(n) for n in sorted(facts[1]))).alias("found")).write.parquet(folder)
-    found = spark.read.parquet(folder)
+    found = cut_lineage(words.select("doc_id", F.size("words").cast("long").alias("n_words"), F.concat(
+        F.array().cast(nothing), *(suspects(n) for n in sorted(facts[1]))).alias("found")))
 
     hits = found.where(F.size("found") > 0).select("doc_id", F.explode("found").alias("f")).select(
         "doc_id", "f.*").distinct().join(windows, "gram")

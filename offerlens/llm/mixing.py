@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.session import run_folder
+from offerlens.session import cut_lineage
 from offerlens.sources.tables import read_table
 
 #: Wanted share of the training tokens per language.
@@ -140,9 +140,7 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document should be read for the languages to get their token shares."""
     docs = read_table(spark, folder, "documents")
     model = _language_model(docs)
-    written = run_folder(spark, "domain-members")
-    with_domains(docs.select("doc_id", "source", "text"), model).drop("text").write.parquet(written)
-    members = spark.read.parquet(written)
+    members = cut_lineage(with_domains(docs.select("doc_id", "source", "text"), model).drop("text"))
     rates = with_rates(members, fit_rates(members, list(LANGUAGE_SHARES.values())))
     return rates.select("doc_id", "source", "n_tokens", *(
         F.get("domains", F.lit(i)).alias(f"p_{d}") for i, d in enumerate(model.domains)), "rate", "copies")
@@ -151,9 +149,7 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document as often as the mix wants it, numbered by ``copy``."""
     model = _language_model(docs)
-    written = run_folder(spark, "domain-members")
-    with_domains(docs, model).write.parquet(written)
-    members = spark.read.parquet(written)
+    members = cut_lineage(with_domains(docs, model))
     mixed = with_rates(members, fit_rates(members, list(LANGUAGE_SHARES.values()))).where("copies > 0")
     return mixed.select(*docs.columns, "n_tokens", "rate", F.explode(
         F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))

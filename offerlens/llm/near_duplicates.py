@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from offerlens.llm.components import components
 from offerlens.llm.text_blocks import blocks, mix, shingles
-from offerlens.session import cut_lineage, run_folder
+from offerlens.session import cut_lineage
 from offerlens.sources.tables import read_table
 
 NGRAM = 5
@@ -117,13 +117,10 @@ def near_duplicates(docs: DataFrame, n: int = NGRAM, threshold: float = THRESHOL
     each such document is a class of its own. Rows without a ``doc_id`` are left out. Further
     columns of ``docs`` are ignored.
     """
-    spark = docs.sparkSession
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     bands, rows = band_plan(threshold, recall)
-    folder = run_folder(spark, "near-duplicates")
-    docs.mapInArrow(_signer(n, bands, rows),
-                    "doc_id long, text_key binary, n_grams int, bands array<long>").write.parquet(folder)
-    signed = spark.read.parquet(folder)
+    signed = cut_lineage(docs.mapInArrow(
+        _signer(n, bands, rows), "doc_id long, text_key binary, n_grams int, bands array<long>"))
 
     copies = signed.where("text_key IS NOT NULL").groupBy("text_key").agg(
         F.min(F.struct("doc_id", "n_grams", "bands")).alias("r"), F.count("*").alias("n_copies"))
@@ -132,10 +129,8 @@ def near_duplicates(docs: DataFrame, n: int = NGRAM, threshold: float = THRESHOL
     members = cut_lineage(texts.join(shared, ["band", "key"]).select("band", "key", "hub", "t", "n_grams"))
 
     wanted = members.select(F.col("t").alias("doc_id")).distinct()
-    folder = run_folder(spark, "near-duplicate-grams")
-    docs.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(
-        _gram_sets(n), "doc_id long, grams array<long>").dropDuplicates(["doc_id"]).write.parquet(folder)
-    grams = spark.read.parquet(folder)
+    grams = cut_lineage(docs.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(
+        _gram_sets(n), "doc_id long, grams array<long>").dropDuplicates(["doc_id"]))
 
     stars = members.where("t <> hub").select(F.col("t").alias("a"), F.col("hub").alias("b")).distinct()
     links = cut_lineage(_verified(stars, grams, threshold))

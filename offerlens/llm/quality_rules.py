@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.session import run_folder
+from offerlens.session import cut_lineage
 from offerlens.sources.tables import read_table
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -140,9 +140,7 @@ def judge(measures: DataFrame, model: RuleModel) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures, quality probability and verdict of every document."""
-    measured = run_folder(spark, "text-measures")
-    text_measures(read_table(spark, folder, "documents"), ["doc_id"]).write.parquet(measured)
-    measures = spark.read.parquet(measured)
+    measures = cut_lineage(text_measures(read_table(spark, folder, "documents"), ["doc_id"]))
     return judge(measures, fit_rules(measures)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "kept", "quality")
@@ -154,7 +152,5 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     Texts and measures are written side by side and read back: no text is shuffled, none is measured
     twice, and repeated or missing ids cannot go wrong.
     """
-    measured = run_folder(spark, "text-measures")
-    text_measures(docs, docs.columns).write.parquet(measured)
-    measures = spark.read.parquet(measured)
+    measures = cut_lineage(text_measures(docs, docs.columns))
     return judge(measures, fit_rules(measures)).where("kept").select(docs.columns)

@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.llm.storage import written
 from offerlens.llm.text_blocks import mix, text_bytes, window_hashes
-from offerlens.session import run_folder
 from offerlens.sources.tables import read_table
 
 LENGTH = 50
-INNER = 24           # length of the shorter strings; longer ones repeat less often by chance
+INNER = 20           # length of the shorter strings; longer ones repeat less often by chance
 
 
 def _keys(data: np.ndarray) -> np.ndarray:
@@ -141,13 +141,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     not null. A null text is empty; texts shorter than `LENGTH` lose nothing. Further columns are
     ignored.
     """
-    spark, docs = docs.sparkSession, docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text")
     keys = docs.mapInArrow(_document_keys, "key long, doc_id long")
-    several = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    several = keys.groupBy("key").count().where("count > 1")       # a document lists a key once
     wanted = keys.join(several.select("key"), "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
-    folder = run_folder(spark, "repeated-stretches")
-    docs.join(wanted, "doc_id").select("doc_id", "text", "keys").mapInArrow(_stretches, STRETCH).write.parquet(folder)
-    gone = _gone(spark.read.parquet(folder))
+    stretches = written(docs.join(wanted, "doc_id").select("doc_id", "text", "keys").mapInArrow(
+        _stretches, STRETCH), "repeated-stretches")
+    gone = written(_gone(stretches), "repeated-spans")
     return docs.join(gone, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _remaining, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 

@@ -90,8 +90,9 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _gone(stretches: DataFrame) -> DataFrame:
     """``doc_id, spans``: the strings that a smaller document has, as first start and last start."""
-    contents = stretches.groupBy("key", "content").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("strings").alias("strings"))
+    contents = written(stretches.groupBy("key", "content").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("strings").alias("strings")),
+        "stretch-contents")
     several = contents.groupBy("key").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b")
     strings = contents.join(several, "key").select("key", "content", "first", F.posexplode("strings").alias("place", "s"))
     owners = strings.groupBy("key", "s").agg(F.min("first").alias("owner"))

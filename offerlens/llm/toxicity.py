@@ -24,9 +24,10 @@ from offerlens.llm.text_blocks import blocks, mix
 from offerlens.sources.tables import read_table
 
 TRAINING_DOCUMENTS = 12_000
-DEPARTURE = 4            # a class keeps its own count of a word only beyond this factor of the shared one
+DEPARTURE = 3            # a class keeps its own count of a word only beyond this factor of the shared one
 WORD_SLOTS = 1 << 20
 DISCOUNT = 0.75
+UNSEEN = 0.05            # share of the shared counts set aside for words never seen
 
 
 class ToxicityModel(NamedTuple):
@@ -70,7 +71,8 @@ def _kneser_ney(texts: list[list[np.ndarray]]) -> np.ndarray:
     larger one would know more words and win on any rare one; the rest counts as shared.
     """
     size = min(sum(map(len, own)) for own in texts)
-    shared = 0.5 + sum(_continuations(own) for own in texts)
+    shared = sum(_continuations(own) for own in texts)
+    shared += max(UNSEEN * shared.sum(), 1) / WORD_SLOTS
     shared /= shared.sum()
     logs = []
     for own in texts:

@@ -44,12 +44,18 @@ class Node:
     def get(self, name: str, default=None):
         return self.attrs.get(name, default)
 
+    def nodes(self):
+        """Descendant elements and text nodes in document order, however deeply they are nested."""
+        waiting = self.children[::-1]
+        while waiting:
+            node = waiting.pop()
+            yield node
+            if isinstance(node, Node):
+                waiting.extend(reversed(node.children))
+
     def elements(self):
         """Descendant elements in document order."""
-        for child in self.children:
-            if isinstance(child, Node):
-                yield child
-                yield from child.elements()
+        return (n for n in self.nodes() if isinstance(n, Node))
 
     def find_all(self, tag: str):
         return (n for n in self.elements() if n.tag == tag)
@@ -62,11 +68,7 @@ class Node:
 
     def texts(self):
         """Descendant text nodes in document order."""
-        for child in self.children:
-            if isinstance(child, Node):
-                yield from child.texts()
-            else:
-                yield child
+        return (n for n in self.nodes() if not isinstance(n, Node))
 
     def first_text(self):
         """The first text node, direct or descendant (even if only white space), or None."""

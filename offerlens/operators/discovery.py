@@ -2,21 +2,24 @@
 
 The crawler followed pagination links from search seeds. Over stored pages the same question is a
 breadth-first search: start from the seeds that have a stored page, follow edges to stored
-listings, and stop at a depth limit. Each round is one join of the frontier with the edges and one
+listings, and stop at a depth limit, if there is one. Each round is one join of the frontier with the edges and one
 anti join with the visited set; the visited set is checkpointed every round so the plan does not
 grow with the number of rounds. Cycles end because a visited listing is never expanded again.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.session import cut_lineage
 
 
-def reachable_listings(seeds: DataFrame, stored: DataFrame, edges: DataFrame, max_depth: int) -> DataFrame:
-    """``site, curl, depth`` of stored listings reachable from ``seeds``.
+def reachable_listings(seeds: DataFrame, stored: DataFrame, edges: DataFrame,
+                       max_depth: int | None = None) -> DataFrame:
+    """``site, curl, depth`` of stored listings reachable from ``seeds``, in at most ``max_depth`` steps if given.
 
     ``seeds`` and ``stored`` hold ``site, curl``; ``edges`` hold ``site, curl, dst, terminal``.
     A listing reached through a terminal edge (a numbered page) is visited but not expanded.
@@ -29,7 +32,7 @@ def reachable_listings(seeds: DataFrame, stored: DataFrame, edges: DataFrame, ma
              .withColumn("depth", F.lit(0)).withColumn("terminal", F.lit(False)))
     visited = cut_lineage(start)
     frontier = visited
-    for depth in range(1, max_depth + 1):
+    for depth in count(1) if max_depth is None else range(1, max_depth + 1):
         step = (frontier.where(~F.col("terminal")).select("site", "curl")
                 .join(edges, ["site", "curl"])
                 .select("site", F.col("dst").alias("curl"), "terminal")

@@ -128,3 +128,10 @@ def test_extract_job_runs_the_extractor_per_page(spark):
     out = ex.extract(pages, ex.marketplace_rows, ex.MARKETPLACE_SCHEMA).dropDuplicates(["page_id"])
     got = {r.page_id: (r.ean, r.price) for r in out.collect()}
     assert got == {1: ("8710030494862", "27.11"), 2: ("", "")}
+
+
+def test_deeply_nested_page():
+    tree = parse_html("<div>" * 5000 + "deep" + "<span class='price'>9,95</span>")
+    assert tree.first_text() == "deep"
+    assert tree.find("span").first_text() == "9,95"
+    assert sum(1 for _ in tree.elements()) == 5001

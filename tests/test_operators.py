@@ -154,3 +154,12 @@ def test_matching_plans_are_equi_joins_without_python(spark, small):
 def test_scans_read_only_needed_columns(spark, small):
     plan = page_jobs.canonical_url_dedup(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "body" not in plan and "content_type" not in plan
+
+
+def test_reachability_without_limit_follows_a_chain_to_its_end(spark):
+    nodes = [(f"p{i:02}",) for i in range(12)]
+    stored = spark.createDataFrame([("s", n) for n, in nodes], "site string, curl string")
+    edges = spark.createDataFrame([("s", f"p{i:02}", f"p{i + 1:02}", False) for i in range(11)],
+                                  "site string, curl string, dst string, terminal boolean")
+    got = reachable_listings(stored.where("curl = 'p00'"), stored, edges)
+    assert {r.curl: r.depth for r in got.collect()} == {n: i for i, (n,) in enumerate(nodes)}

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm.storage import written
-from offerlens.llm.text_blocks import mix, text_bytes, window_hashes
+from offerlens.llm.text_blocks import hash_spans, text_bytes, window_hashes
 from offerlens.sources.tables import read_table
 
 LENGTH = 50
@@ -47,65 +47,98 @@ def _rows(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             yield i, data[offsets[i]:offsets[i + 1]]
 
 
+def _runs(keys: np.ndarray) -> np.ndarray:
+    """Where each stretch of neighbouring strings with one key begins."""
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+
+
+def _table(parts: list[tuple[np.ndarray, ...]], schema: str) -> Iterator[pa.RecordBatch]:
+    """One batch of the rows of all parts, whose arrays are the columns of ``schema``."""
+    if parts:
+        fields = [field.split() for field in schema.split(", ")]
+        kinds = {"long": np.int64, "int": np.int32}
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(column).astype(kinds[kind], copy=False))
+             for column, (_, kind) in zip(zip(*parts, strict=True), fields, strict=True)], [name for name, _ in fields])
+
+
+KEYS = "key long, doc_id long"
+
+
 def _document_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
+        parts = []
         for i, data in _rows(batch.column(1)):
-            keys = np.unique(_keys(data)).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array(np.full(len(keys), ids[i], np.int64))], ["key", "doc_id"])
+            keys = _keys(data)
+            keys = np.unique(keys[_runs(keys)]).view(np.int64)
+            parts.append((keys, np.full(len(keys), ids[i])))
+        yield from _table(parts, KEYS)
 
 
-STRETCH = "key long, content long, doc_id long, start int, size int, strings array<int>"
+STRETCH = "key long, content long, doc_id long, start int, size int"
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches whose key is among the third column's.
-
-    ``content`` is the hash of all strings of a stretch, and ``strings`` a short hash of each, given
-    once per content and task.
-    """
-    listed: set[int] = set()
+    """Stretches whose key is among the third column's; ``content`` is the hash of their bytes."""
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
+        parts = []
         for i, data in _rows(batch.column(1)):
             wanted = batch.column(2)[i].values.to_numpy(zero_copy_only=False).view(np.uint64)
-            keys, hashes = _keys(data), window_hashes(data, LENGTH)
-            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            keys = _keys(data)
+            starts = _runs(keys)
             sizes = np.diff(np.append(starts, len(keys)))
-            contents = mix(np.add.reduceat(mix(hashes + np.arange(len(keys), dtype=np.uint64)
-                                               - np.repeat(starts, sizes).astype(np.uint64)), starts))
             found = np.isin(keys[starts], wanted)
-            starts, sizes, contents = starts[found], sizes[found], contents[found].view(np.int64)
-            short = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            strings = []
-            for content, start, size in zip(contents.tolist(), starts, sizes, strict=True):
-                strings.append(None if content in listed else short[start:start + size])
-                listed.add(content)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[starts].view(np.int64)), pa.array(contents), pa.array(np.full(len(starts), ids[i], np.int64)),
-                 pa.array(starts.astype(np.int32)), pa.array(sizes.astype(np.int32)),
-                 pa.array(strings, pa.list_(pa.int32()))], [x.split()[0] for x in STRETCH.split(", ")])
-
-
-def _gone(stretches: DataFrame) -> DataFrame:
-    """``doc_id, spans``: the strings that a smaller document has, as first start and last start."""
-    contents = written(stretches.groupBy("key", "content").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("strings").alias("strings")),
-        "stretch-contents")
+            starts, sizes = starts[found], sizes[found]
+            contents = hash_spans(data, starts, starts + sizes + LENGTH - 1)
+            parts.append((keys[starts].view(np.int64), contents.view(np.int64), np.full(len(starts), ids[i]),
+                          starts, sizes))
+        yield from _table(parts, STRETCH)
+
+
+STRING = "string long, content long, first long, place int"
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of each string of the stretches that the third column lists for a document."""
+    for batch in batches:
+        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        parts = []
+        for i, data in _rows(batch.column(1)):
+            content, start, size = (x.to_numpy(zero_copy_only=False) for x in batch.column(2)[i].values.flatten())
+            place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            hashes = window_hashes(data, LENGTH)[np.repeat(start, size) + place]
+            parts.append((hashes.view(np.int64), np.repeat(content, size), np.full(len(place), ids[i]), place))
+        yield from _table(parts, STRING)
+
+
+def _shared_strings(docs: DataFrame, contents: DataFrame) -> DataFrame:
+    """``content, other``: places in a stretch whose string a smaller document has in another stretch."""
     several = contents.groupBy("key").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b")
-    strings = contents.join(several, "key").select("key", "content", "first", F.posexplode("strings").alias("place", "s"))
-    owners = strings.groupBy("key", "s").agg(F.min("first").alias("owner"))
-    # Strings of a stretch that an even smaller document has in another stretch.
-    other = strings.join(owners, ["key", "s"]).where("owner < first").groupBy("key", "content").agg(
+    unlike = contents.join(several, "key").groupBy(F.col("first.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("content", "first.start", "first.size")).alias("stretches"))
+    strings = written(docs.join(unlike, "doc_id").select("doc_id", "text", "stretches").mapInArrow(
+        _strings, STRING), "unlike-strings")
+    owners = written(strings.groupBy("string").agg(
+        F.min("first").alias("owner"), F.max("first").alias("last")).where("owner < last").drop("last"), "string-owners")
+    return strings.join(owners, "string").where("owner < first").groupBy("content").agg(
         F.collect_list(F.struct("place", "owner")).alias("other"))
-    known = contents.select("key", "content", "first", "last").join(other, ["key", "content"], "left").where(
-        "first < last OR other IS NOT NULL").drop("last")
+
+
+def _gone(docs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """``doc_id, spans``: the strings that a smaller document has, as first start and last start."""
+    contents = written(stretches.groupBy("content").agg(
+        F.min("key").alias("key"), F.min(F.struct("doc_id", "start", "size")).alias("first"),
+        F.max("doc_id").alias("last")), "stretch-contents")
+    other = written(_shared_strings(docs, contents), "shared-strings")
+    known = contents.select("content", F.col("first.doc_id").alias("first"), "last").join(
+        other, "content", "left").where("first < last OR other IS NOT NULL").drop("last")
     whole = F.when(F.col("doc_id") > F.col("first"), F.array(F.struct(
         F.col("start").alias("a"), (F.col("start") + F.col("size") - 1).alias("b"))))
     single = F.transform(F.filter("other", lambda x: x.owner < F.col("doc_id")), lambda x: F.struct(
         (F.col("start") + x.place).alias("a"), (F.col("start") + x.place).alias("b")))
-    return stretches.drop("strings").join(known, ["key", "content"]).select(
+    return stretches.join(known, "content").select(
         "doc_id", F.coalesce(whole, single).alias("spans")).where(F.size("spans") > 0).groupBy("doc_id").agg(
         F.flatten(F.collect_list("spans")).alias("spans"))
 
@@ -143,12 +176,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ignored.
     """
     docs = docs.select("doc_id", "text")
-    keys = docs.mapInArrow(_document_keys, "key long, doc_id long")
+    keys = docs.mapInArrow(_document_keys, KEYS)
     several = keys.groupBy("key").count().where("count > 1")       # a document lists a key once
-    wanted = keys.join(several.select("key"), "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    wanted = written(keys.join(several.select("key"), "key").groupBy("doc_id").agg(
+        F.collect_list("key").alias("keys")), "repeated-keys")
     stretches = written(docs.join(wanted, "doc_id").select("doc_id", "text", "keys").mapInArrow(
         _stretches, STRETCH), "repeated-stretches")
-    gone = written(_gone(stretches), "repeated-spans")
+    gone = written(_gone(docs, stretches), "repeated-spans")
     return docs.join(gone, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _remaining, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 

@@ -56,7 +56,7 @@ def _powers() -> list[np.ndarray]:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span ``data[start:end]``; spans are ordered and do not overlap."""
+    """A 64-bit hash of each span ``data[start:end]``; both starts and ends are in order."""
     power, inverse = _powers()
     out = np.empty(len(starts), np.uint64)
     i = 0

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm.storage import written
+from offerlens.llm.storage import passing, written
 from offerlens.llm.text_blocks import hash_spans, text_bytes, window_hashes
 from offerlens.sources.tables import read_table
 
@@ -97,7 +97,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _table(parts, STRETCH)
 
 
-STRING = "string long, content long, first long, place int"
+STRING = "string long, first long, start int, place int"
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,34 +106,37 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         parts = []
         for i, data in _rows(batch.column(1)):
-            content, start, size = (x.to_numpy(zero_copy_only=False) for x in batch.column(2)[i].values.flatten())
+            start, size = (x.to_numpy(zero_copy_only=False) for x in batch.column(2)[i].values.flatten())
             place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
             hashes = window_hashes(data, LENGTH)[np.repeat(start, size) + place]
-            parts.append((hashes.view(np.int64), np.repeat(content, size), np.full(len(place), ids[i]), place))
+            parts.append((hashes.view(np.int64), np.full(len(place), ids[i]), np.repeat(start, size), place))
         yield from _table(parts, STRING)
 
 
 def _shared_strings(docs: DataFrame, contents: DataFrame) -> DataFrame:
-    """``content, other``: places in a stretch whose string a smaller document has in another stretch."""
+    """Places in a stretch whose string a smaller document has in another stretch.
+
+    ``first, start`` say where the stretch occurs first; ``other`` lists each place and its owner.
+    """
     several = contents.groupBy("key").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b")
-    unlike = contents.join(several, "key").groupBy(F.col("first.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("content", "first.start", "first.size")).alias("stretches"))
-    strings = written(docs.join(unlike, "doc_id").select("doc_id", "text", "stretches").mapInArrow(
-        _strings, STRING), "unlike-strings")
-    owners = written(strings.groupBy("string").agg(
-        F.min("first").alias("owner"), F.max("first").alias("last")).where("owner < last").drop("last"), "string-owners")
-    return strings.join(owners, "string").where("owner < first").groupBy("content").agg(
-        F.collect_list(F.struct("place", "owner")).alias("other"))
+    unlike = contents.join(several, "key").groupBy(F.col("first").alias("doc_id")).agg(
+        F.collect_list(F.struct("start", "size")).alias("stretches"))
+    strings = docs.join(unlike, "doc_id").select("doc_id", "text", "stretches").mapInArrow(_strings, STRING)
+    with passing(strings, "unlike-strings") as strings:
+        owners = strings.groupBy("string").agg(F.min("first").alias("owner"), F.max("first").alias("last"))
+        with passing(owners.where("owner < last").drop("last"), "string-owners") as owners:
+            return written(strings.join(owners, "string").where("owner < first").groupBy("first", "start").agg(
+                F.collect_list(F.struct("place", "owner")).alias("other")), "shared-strings")
 
 
 def _gone(docs: DataFrame, stretches: DataFrame) -> DataFrame:
     """``doc_id, spans``: the strings that a smaller document has, as first start and last start."""
     contents = written(stretches.groupBy("content").agg(
-        F.min("key").alias("key"), F.min(F.struct("doc_id", "start", "size")).alias("first"),
-        F.max("doc_id").alias("last")), "stretch-contents")
-    other = written(_shared_strings(docs, contents), "shared-strings")
-    known = contents.select("content", F.col("first.doc_id").alias("first"), "last").join(
-        other, "content", "left").where("first < last OR other IS NOT NULL").drop("last")
+        F.min("key").alias("key"), F.min(F.struct("doc_id", "start", "size")).alias("f"),
+        F.max("doc_id").alias("last")).select(
+            "key", "content", F.col("f.doc_id").alias("first"), "f.start", "f.size", "last"), "stretch-contents")
+    known = contents.join(_shared_strings(docs, contents), ["first", "start"], "left").where(
+        "first < last OR other IS NOT NULL").select("content", "first", "other")
     whole = F.when(F.col("doc_id") > F.col("first"), F.array(F.struct(
         F.col("start").alias("a"), (F.col("start") + F.col("size") - 1).alias("b"))))
     single = F.transform(F.filter("other", lambda x: x.owner < F.col("doc_id")), lambda x: F.struct(
@@ -178,10 +181,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     keys = docs.mapInArrow(_document_keys, KEYS)
     several = keys.groupBy("key").count().where("count > 1")       # a document lists a key once
-    wanted = written(keys.join(several.select("key"), "key").groupBy("doc_id").agg(
-        F.collect_list("key").alias("keys")), "repeated-keys")
-    stretches = written(docs.join(wanted, "doc_id").select("doc_id", "text", "keys").mapInArrow(
-        _stretches, STRETCH), "repeated-stretches")
+    wanted = keys.join(several.select("key"), "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    with passing(wanted, "repeated-keys") as wanted:
+        stretches = written(docs.join(wanted, "doc_id").select("doc_id", "text", "keys").mapInArrow(
+            _stretches, STRETCH), "repeated-stretches")
     gone = written(_gone(docs, stretches), "repeated-spans")
     return docs.join(gone, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _remaining, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

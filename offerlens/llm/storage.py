@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from offerlens.session import run_folder
@@ -19,3 +22,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(folder)
     spark.sparkContext._jvm.System.gc()
     return spark.read.parquet(folder)
+
+
+@contextmanager
+def passing(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """A written table that is needed only within a ``with`` block, after which its files go."""
+    spark = df.sparkSession
+    folder = run_folder(spark, name)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    try:
+        df.write.parquet(folder)
+        spark.sparkContext._jvm.System.gc()
+        yield spark.read.parquet(folder)
+    finally:
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

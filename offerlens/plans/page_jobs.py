@@ -211,7 +211,7 @@ jo AS (
          CAST(json_extract(prod, '$.price.price') AS VARCHAR) AS price,
          json_extract_string(prod, '$.url') AS url,
          CASE WHEN json_type(prod, '$.brand') = 'OBJECT' THEN json_extract_string(prod, '$.brand.title')
-              ELSE '' END AS brand
+              WHEN json_type(prod, '$.brand') IS NOT NULL THEN '' END AS brand
   FROM jp WHERE json_type(prod) = 'OBJECT' AND len(json_keys(prod)) > 0)
 """
 
@@ -275,7 +275,7 @@ SELECT page_id, k AS product_key, site, json_extract_string(p, '$.ean') AS ean,
        json_extract_string(p, '$.sku') AS sku, json_extract_string(p, '$.title') AS product_name,
        CAST(json_extract(p, '$.price.price') AS VARCHAR) AS price, json_extract_string(p, '$.url') AS url,
        CASE WHEN json_type(p, '$.brand') = 'OBJECT' THEN json_extract_string(p, '$.brand.title')
-            ELSE '' END AS brand
+            WHEN json_type(p, '$.brand') IS NOT NULL THEN '' END AS brand
 FROM v
 """
 

@@ -9,7 +9,8 @@ once with the standard library's tolerant tokenizer and turned into a light tree
 - a start tag of a table cell, row, list item or definition term/description closes an open
   sibling of its kind, as browsers do; an end tag closes up to the matching open element and is
   ignored when nothing matches;
-- the first occurrence of a repeated attribute wins.
+- the first occurrence of a repeated attribute wins;
+- a comment ends a text node.
 """
 
 from __future__ import annotations
@@ -104,6 +105,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
+        self.after_comment = False
 
     def _attrs(self, pairs) -> dict:
         out: dict = {}
@@ -143,15 +145,19 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def handle_comment(self, data):
+        self.after_comment = True
+
     def handle_data(self, data):
         current = self.stack[-1]
         if current.tag in RAW_TEXT:
             return
         kids = current.children
-        if kids and isinstance(kids[-1], str):
+        if kids and isinstance(kids[-1], str) and not self.after_comment:
             kids[-1] += data
         else:
             kids.append(data)
+        self.after_comment = False
 
 
 def parse_html(body: str) -> Node:

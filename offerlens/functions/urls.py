@@ -61,3 +61,13 @@ def search_url(term: Column, separator: Column, template: Column) -> Column:
 def absolute(href: Column, base_url: Column) -> Column:
     """A link starting with ``/`` gets the shop address prepended; other links stay."""
     return F.when(href.startswith("/"), F.concat(base_url, href)).otherwise(href)
+
+
+# Path and query sign of the shops' search-result pages.
+SEARCH_PATH = "/zoeken?"
+
+
+def may_be_product_page(url: Column) -> Column:
+    """False for the addresses of search results, sitemaps and home pages."""
+    path = F.regexp_replace(url, "[?#].*$", "")
+    return ~url.contains(SEARCH_PATH) & ~path.endswith(".xml") & ~path.rlike("^[a-z]+://[^/]*/?$")

@@ -36,6 +36,7 @@ TABLE_SKU_LABELS = {
     "th_maker": ("Fabrikantcode", "contains"),
 }
 TABLE_LAYOUTS = tuple(TABLE_SKU_LABELS)
+ATTRIBUTE_LAYOUTS = ("div_label", "data_th", "og_spans", "plu")
 
 
 def extract(pages: DataFrame, extractor: Callable[[dict], list[tuple]], schema: str) -> DataFrame:
@@ -351,54 +352,64 @@ def plu_rows(row: dict) -> list[tuple]:
 PLU_SCHEMA = "page_id long, site string, mpn string, plu string"
 
 
+def attribute_fields(root: Node, layout: str) -> tuple:
+    """``ean, sku, mpn, plu, brand, product_name, price`` of a page that keeps them in attributes,
+    meta tags and labeled cells; None for what its layout does not name."""
+    pairs, meta = label_pairs(root), meta_values(root)
+
+    def labeled(label, how="equal"):
+        return next((value for text, value in pairs
+                     if text is not None and (text == label if how == "equal" else label in text)), None)
+
+    def span_text(cls):
+        el = next((n for n in root.find_all("span") if _class_is(n, cls)), None)
+        return None if el is None else el.first_text()
+
+    if layout == "div_label":
+        return (labeled("EAN", "contains"), labeled("Artikelnummer", "contains"), None, None, None,
+                meta.get("itemprop:name"), meta.get("itemprop:price"))
+    if layout == "plu":
+        h1 = next(root.find_all("h1"), None)
+        return (None, labeled("Fabrikantnummer"), None, labeled("PLU"), labeled("Merk"),
+                None if h1 is None else " ".join(h1.texts()), span_text("price"))
+    name, price = meta.get("og:title"), meta.get("product:price:amount")
+    if layout == "data_th":
+        return (labeled("EAN"), meta.get("data-id"), labeled("Artikelnummer fabrikant"), None,
+                meta.get("data-brand"), name, price)
+    return span_text("ean-product"), span_text("reference-product"), None, None, meta.get("og:brand"), name, price
+
+
+def attribute_offer_rows(row: dict) -> list[tuple]:
+    root = _page(row)
+    if not product_gate(root, row["layout"], row["body"]):
+        return []
+    return [(row["page_id"], row["site"], *attribute_fields(root, row["layout"]))]
+
+
+ATTRIBUTE_SCHEMA = ("page_id long, site string, ean string, sku string, mpn string, plu string, "
+                    "brand string, product_name string, price string")
+
+
 def offer_rows(row: dict) -> list[tuple]:
     """Name, price, barcode, SKU and brand of an HTML product page by its shop's layout."""
     layout = row["layout"]
     root = _page(row)
     if not product_gate(root, layout, row["body"]):
         return []
-    pairs: list = []
-
-    def pair(label, how="contains"):
-        if not pairs:
-            pairs.append(label_pairs(root))
-        for lab, val in pairs[0]:
-            if lab is not None and ((lab == label) if how == "equal" else (label in lab)):
-                return val
-        return None
-
-    def span_text(cls):
-        el = next((n for n in root.find_all("span") if _class_is(n, cls)), None)
-        return None if el is None else el.first_text()
-
+    mpn = plu = None
     if layout == "dl":
         ean, sku, brand, name, price = marketplace_fields(root)
-    elif layout == "div_label":
-        meta = meta_values(root)
-        ean, sku, brand = pair("EAN"), pair("Artikelnummer"), "None"
-        name, price = meta.get("itemprop:name"), meta.get("itemprop:price")
-    elif layout == "data_th":
-        meta = meta_values(root)
-        ean, sku, brand = pair("EAN", "equal"), meta.get("data-id"), meta.get("data-brand")
-        name, price = meta.get("og:title"), meta.get("product:price:amount")
     elif layout in TABLE_LAYOUTS:
         ean, sku, brand, name, price = table_fields(root, layout)
-    elif layout == "og_spans":
-        meta = meta_values(root)
-        ean, sku, brand = span_text("ean-product"), span_text("reference-product"), meta.get("og:brand")
-        name, price = meta.get("og:title"), meta.get("product:price:amount")
-    elif layout == "plu":
-        mpn, _ = plu_codes(root)
-        h1 = next(root.find_all("h1"), None)
-        ean, sku, brand = "", mpn, pair("Merk", "equal")
-        name, price = (None if h1 is None else " ".join(h1.texts())), span_text("price")
+    elif layout in ATTRIBUTE_LAYOUTS:
+        ean, sku, mpn, plu, brand, name, price = attribute_fields(root, layout)
     else:
         return []
-    return [(row["page_id"], row["site"], layout, name, price, ean, sku, brand)]
+    return [(row["page_id"], row["site"], layout, name, price, ean, sku, brand, mpn, plu)]
 
 
 OFFER_SCHEMA = ("page_id long, site string, layout string, product_name string, price string, "
-                "ean string, sku string, brand string")
+                "ean string, sku string, brand string, mpn string, plu string")
 
 
 def listing_rows(row: dict) -> list[tuple]:

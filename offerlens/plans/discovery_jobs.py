@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.functions.urls import canonical_url, drop_fragment
+from offerlens.functions.urls import SEARCH_PATH, canonical_url, drop_fragment
 from offerlens.operators import extract as ex
 from offerlens.operators.discovery import reachable_listings
 from offerlens.plans.catalog_jobs import search_request_urls
@@ -15,8 +15,6 @@ from offerlens.session import cut_lineage, run_folder
 from offerlens.sources import pages as pg
 from offerlens.sources import tables as t
 
-# Listing pages are search-result pages of search-driven shops.
-SEARCH_PATH = "/zoeken?"
 # A numbered result page carries a page parameter; first-level listings do not.
 PAGE_PARAM = r"[?&]p="
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.functions.urls import may_be_product_page
 from offerlens.operators import extract as ex
 from offerlens.plans.catalog_jobs import shop_delta
 from offerlens.plans.page_jobs import collection_offers, json_product_offers
@@ -82,6 +83,13 @@ def table_layout_offers(spark: SparkSession, folder: str) -> DataFrame:
     return ex.extract(pages, ex.table_offer_rows, ex.MARKETPLACE_SCHEMA).dropDuplicates(["page_id"])
 
 
+def attribute_layout_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers, with manufacturer number and PLU, of the layouts that keep them in attributes."""
+    pages = shop_pages(spark, folder, _layout(*ex.ATTRIBUTE_LAYOUTS), may_be_product_page(F.col("url")))
+    return ex.extract(pages.select("page_id", "site", "layout", "body"), ex.attribute_offer_rows,
+                      ex.ATTRIBUTE_SCHEMA).dropDuplicates(["page_id"])
+
+
 def join_price_fragments(spark: SparkSession, folder: str) -> DataFrame:
     """Marketplace listing price from its integer and cents fragments."""
     pages = shop_pages(spark, folder, _layout("dl")).select("page_id", "body")
@@ -111,24 +119,28 @@ def either_code_match(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_offers(spark: SparkSession, folder: str, shop_filter=None) -> DataFrame:
     """Offers of stored product pages of the selected shops (all shops by default):
-    ``page_id, site, layout, product_key, product_name, price, ean, sku, brand``.
+    ``page_id, site, layout, product_key, product_name, price, ean, sku, brand, mpn, plu``.
 
-    HTML layouts are parsed per page; JSON product and collection pages are read with
-    ``from_json`` on the JVM. ``product_key`` names the products of a collection page.
+    Search results, sitemaps and home pages are left out before any page is parsed.
+    ``product_key`` names the products of a JSON collection page; ``mpn`` and ``plu`` are the
+    manufacturer number and the shop's own code where a layout has them.
     """
     html = ~F.col("layout").startswith("json")
     chosen = html if shop_filter is None else html & shop_filter
-    pages = shop_pages(spark, folder, chosen).select("page_id", "site", "layout", "body")
+    pages = shop_pages(spark, folder, chosen, may_be_product_page(F.col("url"))).select(
+        "page_id", "site", "layout", "body")
     from_html = (ex.extract(pages, ex.offer_rows, ex.OFFER_SCHEMA).dropDuplicates(["page_id"])
                  .withColumn("product_key", F.lit(None).cast("string")))
     cols = ["page_id", "site", "layout", "product_key", "product_name", "price", "ean", "sku", "brand"]
     products = (json_product_offers(spark, folder).withColumn("layout", F.lit("json_product"))
                 .withColumn("product_key", F.lit(None).cast("string")))
     listed = collection_offers(spark, folder).withColumn("layout", F.lit("json_collection"))
-    out = from_html.select(*cols).unionByName(products.select(*cols)).unionByName(listed.select(*cols))
+    out = (from_html.select(*cols, "mpn", "plu")
+           .unionByName(products.select(*cols), allowMissingColumns=True)
+           .unionByName(listed.select(*cols), allowMissingColumns=True))
     if shop_filter is not None:
         chosen_sites = t.profiles(spark, folder).where(shop_filter).select("site")
-        out = out.join(chosen_sites, "site", "left_semi").select(*cols)
+        out = out.join(chosen_sites, "site", "left_semi").select(*cols, "mpn", "plu")
     return out
 
 

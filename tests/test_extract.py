@@ -73,9 +73,9 @@ def test_gate_ignores_markup_inside_scripts():
 
 def test_offer_rows_match_the_layout_extractors():
     assert ex.offer_rows(_row(MARKETPLACE, "dl"))[0][3:] == (
-        " Zwembad   pomp\xa0½ pk ", "27.11", "8710030494862", "239651", "Aqua lis")
+        " Zwembad   pomp\xa0½ pk ", "27.11", "8710030494862", "239651", "Aqua lis", None, None)
     assert ex.offer_rows(_row(TABLE_EQUAL, "th_equal"))[0][3:] == (
-        "Tent & luifel", " 51,17 ", "000062960850", " TF-485140 ", None)
+        "Tent & luifel", " 51,17 ", "000062960850", " TF-485140 ", None, None, None)
 
 
 def test_plu_title_fragments_and_codes():
@@ -84,7 +84,7 @@ def test_plu_title_fragments_and_codes():
     (_, _, mpn, plu), = ex.plu_rows(_row(PLU, "plu"))
     assert (mpn, plu) == ("762305", "370896")
     offer = ex.offer_rows(_row(PLU, "plu"))[0]
-    assert offer[3:] == ("Aqualis  2-persoons étui", " 24,97 ", "", "762305", "Aqualis")
+    assert offer[3:] == ("Aqualis  2-persoons étui", " 24,97 ", None, "762305", "Aqualis", None, "370896")
 
 
 def test_label_pairs_in_document_order():
@@ -135,3 +135,16 @@ def test_deeply_nested_page():
     assert tree.first_text() == "deep"
     assert tree.find("span").first_text() == "9,95"
     assert sum(1 for _ in tree.elements()) == 5001
+
+
+def test_a_comment_ends_a_text_node():
+    root = parse_html("<table><tr><th>EAN</th><td>12<!-- x -->34</td></tr></table>")
+    assert ex.label_pairs(root) == [("EAN", "12")]
+
+
+def test_manufacturer_number_of_labeled_cells():
+    page = """<meta property="og:title" content="Pomp"><meta property="product:price:amount" content="9.50">
+        <button data-id="77" data-brand="Zee"></button>
+        <table><tr><th>EAN</th><td>871</td></tr><tr><th>Artikelnummer fabrikant</th><td>MX-9</td></tr></table>"""
+    assert ex.attribute_offer_rows(_row(page, "data_th"))[0][2:] == (
+        "871", "77", "MX-9", None, "Zee", "Pomp", "9.50")

@@ -5,10 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from offerlens.operators import matching as m
 from offerlens.operators.delta import catalog_delta
 from offerlens.plans import runs
+from offerlens.plans.catalog_jobs import written_delta
+from offerlens.plans.extraction_jobs import extract_offers_all_layouts
 from offerlens.sources import tables as t
 from offerlens.streaming import jobs as sj
 
@@ -41,3 +45,25 @@ def test_stream_stores_the_keys_the_batch_run_stores(spark, small):
     stream_keys = {r.store_key for r in streamed.select("store_key").collect()}
     assert stream_keys == batch_keys
     assert streamed.count() == streamed.select("store_key").distinct().count()
+
+
+@pytest.mark.parametrize("rule,column,value", [
+    ("cross_field", "mpn", "substring(ean, 3, 9)"), ("either_code", "plu", "sku")])
+def test_a_page_can_match_by_one_code_alone(spark, small, rule, column, value):
+    shops, delta = t.profiles(spark, small), written_delta(spark, small)
+    known = delta.where("length(ean) >= 12 AND length(sku) >= 6").join(
+        shops.where(F.array_contains("match_rules", rule)).select("site"), "site", "left_semi").limit(1)
+    codes = {c: F.expr(value) if c == column else F.lit(None).cast("string") for c in ("mpn", "plu")}
+    offers = known.select("site", F.lit("1#").alias("item"), F.lit("").alias("ean"), F.lit("").alias("sku"), *[
+        column.alias(name) for name, column in codes.items()])
+    catalog = t.clean_catalog(t.catalog_raw(spark, small))
+    matched = runs.match_page_offers(m.shop_offers(offers, shops), delta, catalog).collect()
+    assert [row.rules for row in matched] == [[rule]]
+
+
+def test_listings_and_sitemaps_give_no_offers(spark, small):
+    offers = extract_offers_all_layouts(spark, small).where("NOT layout LIKE 'json%'")
+    urls = t.pages_raw(spark, small).select("page_id", "url")
+    found = offers.join(urls, "page_id")
+    assert found.count() > 0
+    assert found.where("url LIKE '%/zoeken?%' OR url LIKE '%.xml'").count() == 0

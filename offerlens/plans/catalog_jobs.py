@@ -6,6 +6,9 @@ results in DuckDB SQL over the tables registered as views.
 
 from __future__ import annotations
 
+import logging
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -295,6 +298,8 @@ FROM shop_profiles s
 """
 
 
+log = logging.getLogger(__name__)
+
 # Declared all-text layout of the catalog sheet exports: cells are never inferred as numbers,
 # so leading zeros and long barcodes survive as written.
 CATALOG_CELLS = "row_pos bigint, source_file string, product_ean string, product_name string, sku string"
@@ -305,15 +310,21 @@ REQUIRED_CELLS = ("product_ean", "product_name", "sku")
 def read_catalog_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """All catalog sheet exports as one typed catalog: every cell text, file and line kept.
 
-    The export is read with the declared all-text layout; an export whose header lacks the
-    barcode, name or SKU column is rejected before anything is read.
+    The export is read with the declared all-text layout. A file whose header lacks the barcode,
+    name or SKU column is left out with a warning; it is an error when no file remains. Only
+    headers are read for this, and a catalog has few files.
     """
     path = f"{folder.rstrip('/')}/{t.CATALOG}.parquet"
-    present = set(spark.read.parquet(path).columns)
-    missing = [c for c in REQUIRED_CELLS if c not in present]
-    if missing:
-        raise ValueError(f"catalog export {path} lacks columns {missing}")
-    rows = spark.read.schema(CATALOG_CELLS).parquet(path)
+    good = []
+    for file in map(unquote, spark.read.parquet(path).inputFiles()):
+        missing = set(REQUIRED_CELLS) - set(spark.read.parquet(file).columns)
+        if missing:
+            log.warning("catalog file %s is left out: no column %s", file, ", ".join(sorted(missing)))
+        else:
+            good.append(file)
+    if not good:
+        raise ValueError(f"no file of {path} has the columns {', '.join(REQUIRED_CELLS)}")
+    rows = spark.read.schema(CATALOG_CELLS).parquet(*good)
     return rows.select("row_pos", "source_file", clean_cell(F.col("product_ean")).alias("ean"),
                        clean_cell(F.col("sku")).alias("sku"),
                        t.clean_name(F.col("product_name")).alias("name"))

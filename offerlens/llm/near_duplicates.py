@@ -6,11 +6,10 @@ threshold. Documents with equal sets form one *text*; only texts are compared.
 1. Every text gets a MinHash signature, cut into bands. Texts that agree in a band share a bucket.
    The number of rows per band is the largest that still finds a pair at the threshold with the
    wanted probability (`band_plan`).
-2. In each bucket every text is checked against one hub, on the full n-gram sets. That is linear
-   in the size of the bucket, so thousands of near copies never produce all their pairs.
-3. Links join texts into classes. A bucket that still holds several classes gets another hub, until
-   two turns find no more links; small buckets are checked pair by pair at once. So two similar texts
-   meet in one class even when neither is similar to the first hub.
+2. Texts connected by buckets form a *family*, so every candidate pair lies within one family.
+3. Within a family all pairs are compared on the full n-gram sets. A large family is cut into blocks
+   of limited size and each task compares two of them, so no task holds a whole family. Pairs are
+   never written out: a task returns one row per text, enough to join similar texts into classes.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm.components import components
+from offerlens.llm.storage import written
 from offerlens.llm.text_blocks import blocks, mix, shingles
 from offerlens.session import cut_lineage
 from offerlens.sources.tables import read_table
@@ -31,8 +31,9 @@ NGRAM = 5
 THRESHOLD = 0.8
 RECALL = 0.999
 MAX_HASHES = 320
-FRUITLESS_TURNS = 2   # hubs in a row without a new link before the search ends
-SMALL_BUCKET = 16     # texts; up to here all pairs cost no more than a few hubs
+BLOCK_GRAMS = 1 << 19    # n-grams of the texts in one block of a family
+TEXT_GRAMS = 256         # added to each text's n-grams, so that a block holds at most 2,048 texts or so
+COLUMNS = 2048           # n-grams counted in one matrix product
 
 
 def band_plan(threshold: float = THRESHOLD, recall: float = RECALL,
@@ -87,33 +88,71 @@ def _signer(n: int, bands: int, rows: int):
 def _gram_sets(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            others = batch.drop_columns(["text"])
+            for block in blocks(batch.column("text")):
                 grams = [shingles(block.hashes[a:b], n).view(np.int64)
                          for a, b in zip(block.first_word[:-1], block.first_word[1:], strict=True)]
+                rows = others.slice(block.rows.start, len(block.rows))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.rows.start, len(block.rows)),
-                     pa.array(grams, pa.list_(pa.int64()))], ["doc_id", "grams"])
+                    [*rows.columns, pa.array(grams, pa.list_(pa.int64()))], [*rows.schema.names, "grams"])
     return run
 
 
-def _verified(pairs: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a, b`` whose full n-gram sets are similar enough."""
-    left = grams.select(F.col("doc_id").alias("a"), F.col("grams").alias("x"))
-    right = grams.select(F.col("doc_id").alias("b"), F.col("grams").alias("y"))
-    shared = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b").withColumn("shared", shared)
-            .withColumn("similarity", F.col("shared") / (F.size("x") + F.size("y") - F.col("shared")))
-            .where(F.col("similarity") >= threshold).select("a", "b", "similarity"))
+def _shared_grams(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many n-grams each set at ``left`` has in common with each at ``right``."""
+    owner = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
+    _, gram, uses = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    common = uses > 1
+    number = np.cumsum(common) - 1
+    owner, gram = owner[common[gram]], number[gram[common[gram]]]
+    order = np.argsort(gram, kind="stable")
+    owner, gram = owner[order], gram[order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, int(common.sum()), COLUMNS):
+        i, j = np.searchsorted(gram, (low, low + COLUMNS))
+        has = np.zeros((len(sets), gram[j - 1] - low + 1), np.float32)
+        has[owner[i:j], gram[i:j] - low] = 1
+        shared += has[left] @ has[right].T
+    return shared
+
+
+def _pieces(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row it is connected to."""
+    first = np.arange(len(linked))
+    seen = ~linked.any(axis=1)
+    for start in range(len(linked)):
+        new = np.array([] if seen[start] else [start], np.int64)
+        while len(new):
+            seen[new] = True
+            first[new] = start
+            new = np.flatnonzero(linked[new].any(axis=0) & ~seen)
+    return first
+
+
+def _compare(threshold: float):
+    """Compare the texts of two blocks, or of one with itself, on their full n-gram sets."""
+    def run(table: pa.Table) -> pa.Table:
+        ids, rows = np.unique(table.column("doc_id").to_numpy(), return_index=True)
+        table = table.take(rows)
+        sets, part = table.column("grams").combine_chunks(), table.column("part").to_numpy()
+        left, right = (np.flatnonzero(part == table.column(side)[0].as_py()) for side in ("low", "high"))
+        shared = _shared_grams(sets, left, right).astype(float)
+        sizes = sets.value_lengths().to_numpy()
+        linked = np.zeros((len(ids), len(ids)), bool)
+        linked[np.ix_(left, right)] = shared / (sizes[left, None] + sizes[right] - shared) >= threshold
+        linked |= linked.T
+        np.fill_diagonal(linked, False)
+        some = linked.any(axis=1)
+        return pa.table({"a": ids[some], "b": ids[_pieces(linked)][some]})
+    return run
 
 
 def near_duplicates(docs: DataFrame, n: int = NGRAM, threshold: float = THRESHOLD,
                     recall: float = RECALL) -> DataFrame:
     """Classes of similar documents: one row per row of ``docs`` (``doc_id, text``).
 
-    ``class_id`` is the smallest ``doc_id`` of the class, ``n_links`` how many checked links the
-    document's text has to other texts, ``n_copies`` how many documents have the same n-grams.
-    Within a large class only a spanning part of the links is checked; the rest follows from the
-    class. A text of fewer than ``n`` words is one n-gram. Null, empty and blank texts have none:
+    ``class_id`` is the smallest ``doc_id`` of the class, ``n_links`` how many links that hold the
+    class together the document's text has, ``n_copies`` how many documents have the same n-grams. A text of fewer than ``n`` words is one n-gram. Null, empty and blank texts have none:
     each such document is a class of its own. Rows without a ``doc_id`` are left out. Further
     columns of ``docs`` are ignored.
     """
@@ -124,46 +163,26 @@ def near_duplicates(docs: DataFrame, n: int = NGRAM, threshold: float = THRESHOL
 
     copies = signed.where("text_key IS NOT NULL").groupBy("text_key").agg(
         F.min(F.struct("doc_id", "n_grams", "bands")).alias("r"), F.count("*").alias("n_copies"))
-    texts = copies.select(F.col("r.doc_id").alias("t"), "r.n_grams", F.posexplode("r.bands").alias("band", "key"))
-    shared = texts.groupBy("band", "key").agg(F.min("t").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = cut_lineage(texts.join(shared, ["band", "key"]).select("band", "key", "hub", "t", "n_grams"))
-
-    wanted = members.select(F.col("t").alias("doc_id")).distinct()
-    grams = cut_lineage(docs.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(
-        _gram_sets(n), "doc_id long, grams array<long>").dropDuplicates(["doc_id"]))
-
-    stars = members.where("t <> hub").select(F.col("t").alias("a"), F.col("hub").alias("b")).distinct()
-    links = cut_lineage(_verified(stars, grams, threshold))
+    keys = copies.select(F.col("r.doc_id").alias("t"), F.explode("r.bands").alias("key"))
+    buckets = keys.groupBy("key").agg(F.min("t").alias("b"), F.max("t").alias("last")).where("b < last")
+    families = components(keys.join(buckets, "key").select(F.col("t").alias("a"), "b"))
+
+    members = cut_lineage(families.join(copies.select(F.col("r.doc_id").alias("node"), "r.n_grams"), "node").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("family"), "n_grams"))
+    parts = F.ceil(F.sum(F.col("n_grams") + TEXT_GRAMS) / BLOCK_GRAMS).cast("int")
+    large = members.groupBy("family").agg(parts.alias("parts")).where("parts > 1")       # few: each fills a block
+    placed = members.join(F.broadcast(large), "family", "left").select(
+        "doc_id", "family", F.coalesce("parts", F.lit(1)).alias("parts")).withColumn(
+        "part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    grams = docs.join(placed, "doc_id").select("doc_id", "family", "parts", "part", "text").mapInArrow(
+        _gram_sets(n), "doc_id long, family long, parts int, part int, grams array<long>")
+    blocked = grams.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "family", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+        "doc_id", "part", "grams")
+    links = written(blocked.groupBy("family", "low", "high").applyInArrow(
+        _compare(threshold), "a long, b long"), "similar-texts").where("a <> b")
     classes = components(links)
 
-    # Buckets that still hold several classes: small ones are checked pair by pair across the
-    # classes, all of them against one hub after another until no hub finds another link.
-    turn = fruitless = 0
-    while fruitless < FRUITLESS_TURNS:
-        turn += 1
-        named = members.join(classes.withColumnRenamed("node", "t"), "t", "left").withColumn(
-            "component", F.coalesce("component", "t"))
-        hub = F.min(F.struct(F.xxhash64("t", F.lit(turn)), "t", "component", "n_grams")).alias("h")
-        mixed = named.groupBy("band", "key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), hub)
-        open_ = cut_lineage(named.join(mixed.where("low < high"), ["band", "key"]).select(
-            "band", "key", "hub", "n", "h", F.col("t").alias("a"), "n_grams", "component"))
-        rest = open_.where("component <> h.component").selectExpr("a", "h.t AS b", "n_grams", "h.n_grams AS m")
-        if turn == 1:
-            small = open_.where(F.col("n") <= SMALL_BUCKET)
-            other = small.selectExpr("band", "key", "a AS b", "n_grams AS m", "component AS other")
-            rest = rest.unionByName(small.join(other, ["band", "key"]).where("component < other").select(
-                "a", "b", "n_grams", "m"))
-        rest = rest.where(F.least("n_grams", "m") >= threshold * F.greatest("n_grams", "m")).select(
-            F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        more = cut_lineage(_verified(rest, grams, threshold))
-        if more.isEmpty():
-            fruitless += 1
-            continue
-        fruitless = 0
-        links = links.unionByName(more)
-        classes = components(links)
-
     degrees = links.select(F.explode(F.array("a", "b")).alias("t")).groupBy("t").agg(F.count("*").alias("n_links"))
     texts = copies.select("text_key", F.col("r.doc_id").alias("t"), "n_copies").join(
         classes.withColumnRenamed("node", "t"), "t", "left").join(degrees, "t", "left")

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from offerlens.llm import (decontamination, masked_model, mixing, near_duplicates, quality_grades, quality_rules,
@@ -64,6 +65,29 @@ def test_large_near_duplicate_group_is_one_class(spark):
     assert {r.class_id for r in found.collect()} == {0}
 
 
+def test_similar_texts_meet_in_a_crowded_bucket(spark, monkeypatch):
+    """Thirty pairs of similar texts share one bucket with each other, and no pair has the same hub."""
+    def sign_alike(n, bands, rows):
+        def run(batches):
+            for batch in signer(n, bands, rows)(batches):
+                column = pa.array([[1]] * len(batch), pa.list_(pa.int64()))
+                yield batch.set_column(3, "bands", column)
+        return run
+
+    signer = near_duplicates._signer
+    monkeypatch.setattr(near_duplicates, "_signer", sign_alike)
+    rng = random.Random(4)
+    rows = []
+    for i in range(30):
+        text = words(rng, 120)
+        rows += [(i, text), (100 + i, text + " more")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    for size in (near_duplicates.BLOCK_GRAMS, 2000):       # one block, then many
+        monkeypatch.setattr(near_duplicates, "BLOCK_GRAMS", size)
+        found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(df).collect()}
+        assert found == {i: i % 100 for i, _ in rows}
+
+
 def test_band_plan_reaches_recall():
     bands, rows = near_duplicates.band_plan(0.8, 0.999, 320)
     assert bands * rows <= 320 and 1 - (1 - 0.8 ** rows) ** bands >= 0.999

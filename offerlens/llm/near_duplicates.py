@@ -9,7 +9,8 @@ threshold. Documents with equal sets form one *text*; only texts are compared.
 2. Texts connected by buckets form a *family*, so every candidate pair lies within one family.
 3. Within a family all pairs are compared on the full n-gram sets. A large family is cut into blocks
    of limited size and each task compares two of them, so no task holds a whole family. Pairs are
-   never written out: a task returns one row per text, enough to join similar texts into classes.
+   never written out: a task returns one row per text, with the number of its links and one text it is
+   connected to, which is enough to join similar texts into classes.
 """
 
 from __future__ import annotations
@@ -143,7 +144,7 @@ def _compare(threshold: float):
         linked |= linked.T
         np.fill_diagonal(linked, False)
         some = linked.any(axis=1)
-        return pa.table({"a": ids[some], "b": ids[_pieces(linked)][some]})
+        return pa.table({"a": ids[some], "b": ids[_pieces(linked)][some], "n_links": linked.sum(axis=1)[some]})
     return run
 
 
@@ -151,8 +152,8 @@ def near_duplicates(docs: DataFrame, n: int = NGRAM, threshold: float = THRESHOL
                     recall: float = RECALL) -> DataFrame:
     """Classes of similar documents: one row per row of ``docs`` (``doc_id, text``).
 
-    ``class_id`` is the smallest ``doc_id`` of the class, ``n_links`` how many links that hold the
-    class together the document's text has, ``n_copies`` how many documents have the same n-grams. A text of fewer than ``n`` words is one n-gram. Null, empty and blank texts have none:
+    ``class_id`` is the smallest ``doc_id`` of the class, ``n_links`` how many other texts are
+    similar to the document's text, ``n_copies`` how many documents have the same n-grams. A text of fewer than ``n`` words is one n-gram. Null, empty and blank texts have none:
     each such document is a class of its own. Rows without a ``doc_id`` are left out. Further
     columns of ``docs`` are ignored.
     """
@@ -180,10 +181,10 @@ def near_duplicates(docs: DataFrame, n: int = NGRAM, threshold: float = THRESHOL
         "family", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
         "doc_id", "part", "grams")
     links = written(blocked.groupBy("family", "low", "high").applyInArrow(
-        _compare(threshold), "a long, b long"), "similar-texts").where("a <> b")
+        _compare(threshold), "a long, b long, n_links long"), "similar-texts")
     classes = components(links)
 
-    degrees = links.select(F.explode(F.array("a", "b")).alias("t")).groupBy("t").agg(F.count("*").alias("n_links"))
+    degrees = links.groupBy(F.col("a").alias("t")).agg(F.sum("n_links").alias("n_links"))
     texts = copies.select("text_key", F.col("r.doc_id").alias("t"), "n_copies").join(
         classes.withColumnRenamed("node", "t"), "t", "left").join(degrees, "t", "left")
     return signed.select("doc_id", "text_key").join(texts, "text_key", "left").select(

@@ -53,7 +53,8 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert got[21].n_links == 1 and got[20].n_copies == 2 and got[20].n_links == 0
 
 
-def test_large_near_duplicate_group_is_one_class(spark):
+def test_large_near_duplicate_group_is_one_class(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_GRAMS", 20_000)      # several blocks
     rng = random.Random(1)
     base = words(rng, 200).split()
     rows = []
@@ -62,7 +63,7 @@ def test_large_near_duplicate_group_is_one_class(spark):
         own[rng.randrange(200)] = f"edit{i}"
         rows.append((i, " ".join(own)))
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r.class_id for r in found.collect()} == {0}
+    assert {(r.class_id, r.n_links) for r in found.collect()} == {(0, 149)}
 
 
 def test_similar_texts_meet_in_a_crowded_bucket(spark, monkeypatch):

@@ -125,13 +125,14 @@ def resolve_requested_pages(spark: SparkSession, folder: str) -> DataFrame:
             .select("site", "url", "page_id", F.col("page_id").isNull().alias("pending")))
 
 
-# Pagination is followed at most this many listings deep from a search seed.
+# `reachable_product_pages` follows pagination at most this many listings deep from a search seed.
 MAX_LISTING_DEPTH = 50
 
 
-def reachable_product_pages(spark: SparkSession, folder: str) -> DataFrame:
+def searched_product_pages(spark: SparkSession, folder: str, max_depth: int | None = None) -> DataFrame:
     """Product URLs reachable from search seeds through stored pagination, with their depth and
-    whether a usable page is stored for them."""
+    whether a usable page is stored for them. Pagination is followed to its end, or at most
+    ``max_depth`` listings deep."""
     facts = cut_lineage(listing_facts(spark, folder).withColumn("curl", canonical_url(F.col("url"))))
     seeds = search_request_urls(spark, folder).select("site", canonical_url(F.col("url")).alias("curl"))
     next_edges = (facts.where(F.col("next_url").isNotNull())
@@ -143,7 +144,7 @@ def reachable_product_pages(spark: SparkSession, folder: str) -> DataFrame:
                               F.lit(True).alias("terminal")))
     stored = facts.select("site", "curl").distinct()
     reached = reachable_listings(seeds, stored, next_edges.unionByName(numbered_edges),
-                                 MAX_LISTING_DEPTH)
+                                 max_depth)
     links = facts.select("site", "curl", F.explode("links").alias("url"))
     product_depth = (links.join(reached, ["site", "curl"])
                      .groupBy("site", "url").agg(F.min("depth").cast("int").alias("depth")))
@@ -153,3 +154,8 @@ def reachable_product_pages(spark: SparkSession, folder: str) -> DataFrame:
     return (product_depth.withColumn("_c", canonical_url(F.col("url")))
             .join(usable, ["site", "_c"], "left")
             .select("site", "url", "depth", F.coalesce("stored", F.lit(False)).alias("stored")))
+
+
+def reachable_product_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Product URLs at most ``MAX_LISTING_DEPTH`` listings away from a search seed."""
+    return searched_product_pages(spark, folder, MAX_LISTING_DEPTH)

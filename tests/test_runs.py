@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from offerlens.operators import matching as m
 from offerlens.operators.delta import catalog_delta
-from offerlens.plans import runs
+from offerlens.plans import discovery_jobs, runs
 from offerlens.plans.catalog_jobs import written_delta
 from offerlens.plans.extraction_jobs import extract_offers_all_layouts
 from offerlens.sources import tables as t
@@ -38,6 +38,21 @@ def test_second_run_stores_nothing_new(spark, small):
     assert again.count() == n_feed
 
 
+def test_search_run_follows_pagination_to_its_end(spark, small, monkeypatch):
+    depths = []
+
+    def reached(seeds, stored, edges, max_depth=None):
+        depths.append(max_depth)
+        return stored.withColumn("depth", F.lit(0))
+
+    monkeypatch.setattr(discovery_jobs, "reachable_listings", reached)
+    monkeypatch.setattr(runs, "run_offers", lambda spark, folder, shops, pages: pages)
+    monkeypatch.setattr(runs, "run_matches", lambda spark, folder, pages, out: pages)
+    discovery_jobs.reachable_product_pages(spark, small)
+    runs.search_driven_offer_run(spark, small)
+    assert depths == [50, None]
+
+
 def test_stream_stores_the_keys_the_batch_run_stores(spark, small):
     batch = runs.find_new_offers(spark, small, tempfile.mkdtemp(prefix="run-"))
     batch_keys = {r.store_key for r in batch.where("stored_now").select("store_key").distinct().collect()}

@@ -179,13 +179,23 @@ def encode_with(codec: Codec, data: bytes, known: list[tuple[int, bytes]]) -> np
         chunks = [chunk for chunk in chunks if chunk.usable()]
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts made smaller for the way to the task that encodes them."""
+    packer = pa.Codec("zstd")
+    for batch in batches:
+        texts = [(text.as_py() or "").encode() for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([len(text) for text in texts], pa.int64()),
+             pa.array([packer.compress(text, asbytes=True) for text in texts], pa.binary())], ["doc_id", "size", "packed"])
+
+
 def _encode_texts(vocabulary: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(vocabulary)
+        codec, packer = Codec(vocabulary), pa.Codec("zstd")
         for batch in batches:
             ids, decoded = [], []
-            for text, known in zip(batch.column(1), batch.column(2), strict=True):
-                text = text.as_py() or ""
+            for size, packed, known in zip(*batch.columns[1:], strict=True):
+                text = packer.decompress(packed.as_buffer(), size.as_py(), asbytes=True).decode()
                 pairs = [(chunk["start"], chunk["ids"]) for chunk in known.as_py() or ()]
                 ids.append(encode_with(codec, text.encode(), sorted(pairs)) if pairs else codec.encode(text))
                 decoded.append(codec.decode(ids[-1]))
@@ -211,17 +221,19 @@ def encoded_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
             "first")).where("uses > 1")
         firsts = shared.groupBy(F.col("first.doc_id").alias("doc_id")).agg(
             F.collect_list(F.struct("key", "first.start", "first.size")).alias("chunks"))
-        encoded = written(docs.join(firsts, "doc_id").select("text", "chunks").mapInArrow(
-            _encode_chunks(vocabulary), "key binary, ids binary"), "encoded-chunks")
-        # A chunk that makes up more than a share of all uses is looked up without a shuffle.
-        most = chunks.count() // FREQUENT
-        frequent = F.broadcast(encoded.join(shared.where(F.col("uses") > most).select("key"), "key"))
-        looked_up = chunks.join(frequent, "key", "left").select("key", "doc_id", "start", "ids")
-        uses = looked_up.where("ids IS NOT NULL").drop("key").unionByName(
-            looked_up.where("ids IS NULL").drop("ids").join(encoded, "key").drop("key"))
-        known = written(uses.groupBy("doc_id").agg(
-            F.collect_list(F.struct("start", "ids")).alias("known")), "known-chunks")
-    return docs.join(known, "doc_id", "left").mapInArrow(
+        encoding = docs.join(firsts, "doc_id").select("text", "chunks").mapInArrow(
+            _encode_chunks(vocabulary), "key binary, ids binary")
+        with passing(encoding, "encoded-chunks") as encoded:
+            # A chunk that makes up more than a share of all uses is looked up without a shuffle.
+            most = chunks.count() // FREQUENT
+            frequent = F.broadcast(encoded.join(shared.where(F.col("uses") > most).select("key"), "key"))
+            looked_up = chunks.join(frequent, "key", "left").select("key", "doc_id", "start", "ids")
+            uses = looked_up.where("ids IS NOT NULL").drop("key").unionByName(
+                looked_up.where("ids IS NULL").drop("ids").join(encoded, "key").drop("key"))
+            known = written(uses.groupBy("doc_id").agg(
+                F.collect_list(F.struct("start", "ids")).alias("known")), "known-chunks")
+    packed = docs.mapInArrow(_pack, "doc_id long, size long, packed binary")
+    return packed.join(known, "doc_id", "left").mapInArrow(
         _encode_texts(vocabulary), "doc_id long, ids binary, decoded string")
 
 

@@ -10,7 +10,8 @@ once with the standard library's tolerant tokenizer and turned into a light tree
   sibling of its kind, as browsers do; an end tag closes up to the matching open element and is
   ignored when nothing matches;
 - the first occurrence of a repeated attribute wins;
-- a comment ends a text node.
+- a comment ends a text node;
+- markup that the tokenizer cannot read at all counts as a comment.
 """
 
 from __future__ import annotations
@@ -145,6 +146,12 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:                  # an unknown keyword, as in <![foo[...]]>
+            return self.parse_bogus_comment(i)
+
     def handle_comment(self, data):
         self.after_comment = True
 

@@ -47,12 +47,13 @@ def contained_pairs(codes: DataFrame, values: DataFrame, keys: list[str], code:
     Returns ``keys + [code, value] + carry``.
 
     The containment test runs once on distinct codes and distinct values; the result is then
-    joined back to the keyed rows by equality on both sides.
+    joined back to the keyed rows by equality: to the codes first, so that a short code of one shop does
+    not multiply the values of all others.
     """
     distinct_codes = codes.select(F.col(code).alias("code")).distinct()
     distinct_values = (values.where(F.col(value).isNotNull())
                        .select(F.col(value).alias("value")).distinct())
     hits = containment(distinct_codes, distinct_values).select(
         F.col("value").alias(value), F.col("code").alias(code))
-    return (values.join(hits, value).join(codes.select(*keys, code), [*keys, code])
+    return (codes.select(*keys, code).join(hits, code).join(values, [*keys, value])
             .select(*keys, code, value, *carry))

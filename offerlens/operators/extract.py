@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from offerlens.functions.html import Node, collapse_space, parse_html
+from offerlens.operators.json_pages import Number, body_offers
 from offerlens.session import spread
 
 SITEMAP_NS = "http://www.sitemaps.org/schemas/sitemap/0.9"
@@ -99,15 +100,16 @@ def product_gate(root: Node | None, layout: str, body: str) -> bool:
 def _json(body: str):
     try:
         return json.loads(body)
-    except ValueError:
+    except (ValueError, RecursionError):
         return None
 
 
 def is_json(body: str) -> bool:
+    """Whether a body can be read as JSON; one nested too deeply to be read cannot."""
     try:
         json.loads(body)
         return True
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
 
 
@@ -314,6 +316,9 @@ MARKETPLACE_SCHEMA = ("page_id long, site string, ean string, sku string, brand
 
 
 def _first_price_text(root: Node, layout: str):
+    marked = meta_values(root).get("itemprop:price") if layout == "th_equal" else None
+    if marked is not None:
+        return marked
     if layout == "th_maker":
         el = next((n for n in root.find_all("div") if n.get("x-text") == "price"), None)
     else:
@@ -412,6 +417,23 @@ OFFER_SCHEMA = ("page_id long, site string, layout string, product_name string,
                 "ean string, sku string, brand string, mpn string, plu string")
 
 
+def page_offer_rows(row: dict) -> list[tuple]:
+    """Offers of a page of any layout, HTML or JSON, with what is known about its fetch.
+
+    ``json_number`` tells prices written as JSON numbers from price texts.
+    """
+    page = (row["page_id"], row["run_seq"], row["site"], row["url"], row["fetched"], row["layout"])
+    if row["layout"].startswith("json"):
+        return [(*page, o.get("product_key"), o["product_name"], o["price"], isinstance(o["price"], Number), o["ean"],
+                 o["sku"], o["brand"], None, None) for o in body_offers(row["body"], row["layout"])]
+    return [(*page, None, name, price, False, *codes) for _, _, _, name, price, *codes in offer_rows(row)]
+
+
+PAGE_OFFER_SCHEMA = ("page_id long, run_seq long, site string, url string, fetched string, layout string, "
+                     "product_key string, product_name string, price string, json_number boolean, ean string, "
+                     "sku string, brand string, mpn string, plu string")
+
+
 def listing_rows(row: dict) -> list[tuple]:
     """Product links and the next link of a listing page."""
     root = _page(row)

@@ -68,6 +68,11 @@ def _products(body: str | None) -> list[dict]:
             for key, entry in _listed(_member(body, "collection") or {}).items()]
 
 
+def body_offers(body: str | None, layout: str) -> list[dict]:
+    """Offers of one JSON body: a product document's, or those of a collection listing."""
+    return _product(body) if layout == "json_product" else _products(body)
+
+
 def _cursor(body: str | None) -> list[dict]:
     collection = _member(body, "collection")
     if collection is None:

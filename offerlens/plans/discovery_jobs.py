@@ -136,12 +136,10 @@ def searched_product_pages(spark: SparkSession, folder: str, max_depth: int | No
     facts = cut_lineage(listing_facts(spark, folder).withColumn("curl", canonical_url(F.col("url"))))
     seeds = search_request_urls(spark, folder).select("site", canonical_url(F.col("url")).alias("curl"))
     next_edges = (facts.where(F.col("next_url").isNotNull())
-                  .select("site", "curl", canonical_url(F.col("next_url")).alias("dst"),
-                          F.lit(False).alias("terminal")))
+                  .select("site", "curl", canonical_url(F.col("next_url")).alias("dst")))
     numbered_edges = (facts.where((F.col("layout") == "th_maker") & ~F.col("url").rlike(PAGE_PARAM))
                       .select("site", "curl", F.explode("numbered").alias("dst"))
-                      .select("site", "curl", canonical_url(F.col("dst")).alias("dst"),
-                              F.lit(True).alias("terminal")))
+                      .select("site", "curl", canonical_url(F.col("dst")).alias("dst")))
     stored = facts.select("site", "curl").distinct()
     reached = reachable_listings(seeds, stored, next_edges.unionByName(numbered_edges),
                                  max_depth)

@@ -6,13 +6,15 @@ before any Python runs; copies of a page are removed after extraction, on the sm
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.functions.urls import may_be_product_page
+from offerlens.functions.text import price_amount
+from offerlens.functions.urls import canonical_url, may_be_product_page
 from offerlens.operators import extract as ex
 from offerlens.plans.catalog_jobs import shop_delta
-from offerlens.plans.page_jobs import collection_offers, json_product_offers
 from offerlens.session import run_folder
 from offerlens.sources import pages as pg
 from offerlens.sources import tables as t
@@ -117,33 +119,37 @@ def either_code_match(spark: SparkSession, folder: str) -> DataFrame:
             .select("page_id", "site", "mpn", "plu"))
 
 
-def page_offers(spark: SparkSession, folder: str, shop_filter=None) -> DataFrame:
-    """Offers of stored product pages of the selected shops (all shops by default):
-    ``page_id, site, layout, product_key, product_name, price, ean, sku, brand, mpn, plu``.
+def page_offers(spark: SparkSession, folder: str, shop_filter=None, urls: DataFrame | None = None,
+                form: Callable[[Column], Column] = canonical_url) -> DataFrame:
+    """Offers of stored pages of the selected shops (all by default), in one pass over the bodies.
 
-    Search results, sitemaps and home pages are left out before any page is parsed.
-    ``product_key`` names the products of a JSON collection page; ``mpn`` and ``plu`` are the
-    manufacturer number and the shop's own code where a layout has them.
+    Search results, sitemaps and home pages are left out before any page is parsed, as are pages outside
+    ``urls`` (``site, url``), if given; both sides are compared in ``form``. Each offer carries its fetch:
+    ``page_id, run_seq, site, url, fetched_at, layout``. ``product_key`` names the products of a JSON
+    collection page; ``mpn`` and ``plu`` are the manufacturer number and the shop's own code where a layout
+    has them. ``amount`` is the price as a number, null for texts that are none.
     """
-    html = ~F.col("layout").startswith("json")
-    chosen = html if shop_filter is None else html & shop_filter
-    pages = shop_pages(spark, folder, chosen, may_be_product_page(F.col("url"))).select(
-        "page_id", "site", "layout", "body")
-    from_html = (ex.extract(pages, ex.offer_rows, ex.OFFER_SCHEMA).dropDuplicates(["page_id"])
-                 .withColumn("product_key", F.lit(None).cast("string")))
-    cols = ["page_id", "site", "layout", "product_key", "product_name", "price", "ean", "sku", "brand"]
-    products = (json_product_offers(spark, folder).withColumn("layout", F.lit("json_product"))
-                .withColumn("product_key", F.lit(None).cast("string")))
-    listed = collection_offers(spark, folder).withColumn("layout", F.lit("json_collection"))
-    out = (from_html.select(*cols, "mpn", "plu")
-           .unionByName(products.select(*cols), allowMissingColumns=True)
-           .unionByName(listed.select(*cols), allowMissingColumns=True))
-    if shop_filter is not None:
-        chosen_sites = t.profiles(spark, folder).where(shop_filter).select("site")
-        out = out.join(chosen_sites, "site", "left_semi").select(*cols, "mpn", "plu")
-    return out
+    shops = t.profiles(spark, folder).select("site", "layout", "discovery")
+    pages = pg.usable_fetches(t.pages_raw(spark, folder), "page_id", "run_seq", "site", "url", "fetched_at", "body")
+    pages = pages.join(shops if shop_filter is None else shops.where(shop_filter), "site").where(
+        F.col("layout").startswith("json") | may_be_product_page(F.col("url")))
+    if urls is not None:
+        wanted = urls.select("site", form(F.col("url")).alias("_form")).distinct()
+        pages = pages.withColumn("_form", form(F.col("url"))).join(wanted, ["site", "_form"], "left_semi")
+    return offers_of_pages(pages)
+
+
+def offers_of_pages(pages: DataFrame) -> DataFrame:
+    """`page_offers` of usable fetches that carry their shop's ``layout``, copies removed."""
+    rows = ex.extract(pages.select("page_id", "run_seq", "site", "url", F.col("fetched_at").cast("string").alias("fetched"),
+                                   "layout", "body"), ex.page_offer_rows, ex.PAGE_OFFER_SCHEMA)
+    amount = F.when(F.col("json_number"), F.col("price").try_cast("decimal(12,2)")).otherwise(price_amount(F.col("price")))
+    return (rows.dropDuplicates(["page_id", "product_key"]).withColumn("amount", amount)
+            .withColumn("fetched_at", F.col("fetched").cast(pages.schema["fetched_at"].dataType))
+            .drop("fetched", "json_number"))
 
 
 def extract_offers_all_layouts(spark: SparkSession, folder: str) -> DataFrame:
     """Name, price, barcode, SKU and brand of every stored product page, by its shop's layout."""
-    return page_offers(spark, folder)
+    return page_offers(spark, folder).select("page_id", "site", "layout", "product_key", "product_name", "price",
+                                             "ean", "sku", "brand", "mpn", "plu")

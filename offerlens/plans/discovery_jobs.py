@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from offerlens.operators import extract as ex
 from offerlens.operators.discovery import reachable_listings
 from offerlens.plans.catalog_jobs import search_request_urls
 from offerlens.plans.extraction_jobs import shop_pages
-from offerlens.plans.page_jobs import LISTING_QUERY
+from offerlens.plans.page_jobs import LISTING_QUERY, collection_next_pages
 from offerlens.session import cut_lineage, run_folder
 from offerlens.sources import pages as pg
 from offerlens.sources import tables as t
@@ -18,6 +20,9 @@ from offerlens.sources import tables as t
 # A numbered result page carries a page parameter; first-level listings do not.
 PAGE_PARAM = r"[?&]p="
 
+# Query string that asks a product page for its JSON document.
+JSON_QUERY = "?format=json"
+
 
 def _sitemap_pages(spark: SparkSession, folder: str, discovery: str) -> DataFrame:
     """Usable fetches of a shop's own sitemap addresses, for shops with ``discovery``."""
@@ -95,15 +100,51 @@ def listing_next_links(spark: SparkSession, folder: str) -> DataFrame:
                                           (F.size("links") > 0).alias("has_products"))
 
 
+def _numbered(facts: DataFrame) -> DataFrame:
+    """``site, page_id, url`` of the numbered links on first-level listings."""
+    first_level = facts.where((F.col("layout") == "th_maker") & ~F.col("url").rlike(PAGE_PARAM))
+    return first_level.select("site", "page_id", F.explode("numbered").alias("url"))
+
+
 def numbered_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Numbered result-page links of first-level listing pages of numbered-pagination shops,
     one level deep, with the number of listing pages linking to each."""
-    facts = listing_facts(spark, folder).where(
-        (F.col("layout") == "th_maker") & ~F.col("url").rlike(PAGE_PARAM))
-    return (facts.select("site", "page_id", F.explode("numbered").alias("url"))
+    return (_numbered(listing_facts(spark, folder))
             .groupBy("site", "url").agg(F.count_distinct("page_id").alias("source_pages")))
 
 
+def outstanding_crawl_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every URL still to fetch, with the first reason that applies.
+
+    ``retry``: fetched, but never with a usable answer, and not gone (404) at last. Never fetched:
+    ``search`` for searches of new products, ``listing`` for further listing pages, ``page`` for product
+    pages that listings or sitemaps name. URLs are compared in their canonical form, within their shop.
+    The state of a URL is an aggregate over its fetches and reads no page body; only listings, menus and
+    sitemaps are parsed.
+    """
+    facts = cut_lineage(listing_facts(spark, folder))
+    shops = t.profiles(spark, folder).select("site", "layout")
+    links = (facts.select("site", F.explode("links").alias("url"))
+             .unionByName(sitemap_product_urls(spark, folder).select("site", "url"))
+             .unionByName(rendered_sitemap_urls(spark, folder).select("site", "url")).join(shops, "site"))
+    as_json = F.concat(drop_fragment(F.col("url")), F.lit(JSON_QUERY))
+    pages = links.select("site", F.when(F.col("layout") == "json_product", as_json).otherwise(F.col("url")).alias("url"))
+    listings = (facts.select("site", F.col("next_url").alias("url"))
+                .unionByName(collection_next_pages(spark, folder).select("site", F.col("next_url").alias("url")))
+                .unionByName(_numbered(facts).select("site", "url"))
+                .unionByName(category_listing_urls(spark, folder).select("site", "url")))
+    searches = search_request_urls(spark, folder).select("site", "url")
+    found = reduce(DataFrame.unionByName, (urls.where("url <> ''").withColumn("rank", F.lit(rank))
+                                           for rank, urls in enumerate((searches, listings, pages))))
+    found = found.groupBy("site", canonical_url(F.col("url")).alias("url")).agg(F.min("rank").alias("rank"))
+    fetched = t.pages_raw(spark, folder).groupBy("site", canonical_url(F.col("url")).alias("url")).agg(
+        F.max(pg.is_usable()).alias("usable"), F.max(F.struct("fetched_at", "page_id", "http_status")).alias("last"))
+    reasons = F.array(*map(F.lit, ("search", "listing", "page")))
+    reason = F.when(F.col("usable").isNull(), F.get(reasons, F.col("rank"))).otherwise(F.lit("retry"))
+    return (found.join(fetched, ["site", "url"], "full")
+            .where("usable IS NULL OR (NOT usable AND last.http_status <> 404)").select("site", "url", reason.alias("reason")))
+
+
 def category_listing_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Shop menu links turned into page-1 URLs of their JSON collection listings."""
     category = F.col("discovery") == "category"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from collections import Counter, deque
+from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st_
@@ -104,37 +104,23 @@ def test_insert_ignore_appends_new_keys_once(spark):
     assert spark.read.parquet(target).count() == 2
 
 
-def _brute_reach(seeds, stored, edges, max_depth):
-    depth = {}
-    queue = deque()
-    for s in seeds:
-        if s in stored and s not in depth:
-            depth[s] = 0
-            queue.append((s, False))
-    while queue:
-        node, terminal = queue.popleft()
-        if terminal or depth[node] >= max_depth:
-            continue
-        for src, dst, term in edges:
-            if src == node and dst in stored and dst not in depth:
-                depth[dst] = depth[node] + 1
-                queue.append((dst, term))
-    return depth
-
-
-def test_reachability_with_cycle_terminal_edges_and_depth_limit(spark):
-    # a -> b -> c -> a is a cycle; c -> d is terminal (numbered page): d is visited, d -> e is not
-    # followed; f is linked but not stored; g is only reachable beyond the depth limit.
-    stored = {"a", "b", "c", "d", "e", "g", "h"}
-    edges = [("a", "b", False), ("b", "c", False), ("c", "a", False), ("c", "d", True),
-             ("d", "e", False), ("a", "f", False), ("c", "h", False), ("h", "g", False)]
-    seeds = ["a", "zz"]
-    as_df = spark.createDataFrame
-    got = reachable_listings(as_df([("s", x) for x in seeds], "site string, curl string"),
-                             as_df([("s", x) for x in stored], "site string, curl string"),
-                             as_df([("s", a, b, t) for a, b, t in edges],
-                                   "site string, curl string, dst string, terminal boolean"), 3)
-    assert {r.curl: r.depth for r in got.collect()} == _brute_reach(seeds, stored, edges, 3)
+def _reached(spark, seeds: str, stored: str, edges: list[str], max_depth=None) -> dict[str, int]:
+    def frame(rows, columns):
+        return spark.createDataFrame([("s", *row) for row in rows], "site string, " + columns)
+
+    found = reachable_listings(frame(seeds, "curl string"), frame(stored, "curl string"),
+                               frame(edges, "curl string, dst string"), max_depth)
+    return {row.curl: row.depth for row in found.collect()}
+
+
+def test_reachability_with_a_cycle_missing_pages_and_a_depth_limit(spark):
+    # a, b and c form a cycle, f is not stored, g lies beyond the limit, z is no stored seed.
+    assert _reached(spark, "az", "abcgh", ["ab", "bc", "ca", "af", "ch", "hg"], 3) == {"a": 0, "b": 1, "c": 2, "h": 3}
+
+
+def test_a_listing_reached_by_a_shortcut_is_still_followed(spark):
+    # Next links lead from 1 to 4; a numbered link leads from 1 to 3.
+    assert _reached(spark, "1", "1234", ["12", "23", "34", "13"]) == {"1": 0, "2": 1, "3": 1, "4": 2}
 
 
 def _executed_plan(df) -> str:
@@ -157,9 +143,5 @@ def test_scans_read_only_needed_columns(spark, small):
 
 
 def test_reachability_without_limit_follows_a_chain_to_its_end(spark):
-    nodes = [(f"p{i:02}",) for i in range(12)]
-    stored = spark.createDataFrame([("s", n) for n, in nodes], "site string, curl string")
-    edges = spark.createDataFrame([("s", f"p{i:02}", f"p{i + 1:02}", False) for i in range(11)],
-                                  "site string, curl string, dst string, terminal boolean")
-    got = reachable_listings(stored.where("curl = 'p00'"), stored, edges)
-    assert {r.curl: r.depth for r in got.collect()} == {n: i for i, (n,) in enumerate(nodes)}
+    nodes = "abcdefghijkl"
+    assert _reached(spark, "a", nodes, [a + b for a, b in zip(nodes[:-1], nodes[1:])]) == {n: i for i, n in enumerate(nodes)}

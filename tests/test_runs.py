@@ -8,9 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from offerlens.operators import matching as m
 from offerlens.operators.delta import catalog_delta
-from offerlens.plans import discovery_jobs, runs
+from offerlens.operators.store import store_key
+from offerlens.plans import runs
 from offerlens.plans.catalog_jobs import written_delta
 from offerlens.plans.extraction_jobs import extract_offers_all_layouts
 from offerlens.sources import tables as t
@@ -38,28 +38,12 @@ def test_second_run_stores_nothing_new(spark, small):
     assert again.count() == n_feed
 
 
-def test_search_run_follows_pagination_to_its_end(spark, small, monkeypatch):
-    depths = []
-
-    def reached(seeds, stored, edges, max_depth=None):
-        depths.append(max_depth)
-        return stored.withColumn("depth", F.lit(0))
-
-    monkeypatch.setattr(discovery_jobs, "reachable_listings", reached)
-    monkeypatch.setattr(runs, "run_offers", lambda spark, folder, shops, pages: pages)
-    monkeypatch.setattr(runs, "run_matches", lambda spark, folder, pages, out: pages)
-    discovery_jobs.reachable_product_pages(spark, small)
-    runs.search_driven_offer_run(spark, small)
-    assert depths == [50, None]
-
-
 def test_stream_stores_the_keys_the_batch_run_stores(spark, small):
     batch = runs.find_new_offers(spark, small, tempfile.mkdtemp(prefix="run-"))
     batch_keys = {r.store_key for r in batch.where("stored_now").select("store_key").distinct().collect()}
     streamed = sj.stream_new_offers(spark, small, tempfile.mkdtemp(prefix="stream-"))
-    stream_keys = {r.store_key for r in streamed.select("store_key").collect()}
-    assert stream_keys == batch_keys
-    assert streamed.count() == streamed.select("store_key").distinct().count()
+    keys = [r[0] for r in streamed.select(store_key(F.col("company"), F.col("barcode_input"), F.col("sku_input"))).collect()]
+    assert sorted(keys) == sorted(batch_keys)
 
 
 @pytest.mark.parametrize("rule,column,value", [
@@ -68,11 +52,11 @@ def test_a_page_can_match_by_one_code_alone(spark, small, rule, column, value):
     shops, delta = t.profiles(spark, small), written_delta(spark, small)
     known = delta.where("length(ean) >= 12 AND length(sku) >= 6").join(
         shops.where(F.array_contains("match_rules", rule)).select("site"), "site", "left_semi").limit(1)
-    codes = {c: F.expr(value) if c == column else F.lit(None).cast("string") for c in ("mpn", "plu")}
-    offers = known.select("site", F.lit("1#").alias("item"), F.lit("").alias("ean"), F.lit("").alias("sku"), *[
+    codes = {c: F.expr(value) if c == column else F.lit(None).cast("string") for c in ("mpn", "plu", "product_key")}
+    offers = known.select("site", F.lit(1).alias("page_id"), F.lit("").alias("ean"), F.lit("").alias("sku"), *[
         column.alias(name) for name, column in codes.items()])
     catalog = t.clean_catalog(t.catalog_raw(spark, small))
-    matched = runs.match_page_offers(m.shop_offers(offers, shops), delta, catalog).collect()
+    matched = runs.match_offers(offers, shops, delta, catalog).collect()
     assert [row.rules for row in matched] == [[rule]]
 
 

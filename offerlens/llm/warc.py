@@ -12,6 +12,7 @@ their origin, put in order, checked against the total length, and the framing is
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.llm.storage import freeing_shuffles, passing
 from offerlens.session import run_folder
 from offerlens.sources.tables import read_table
 
@@ -26,6 +28,7 @@ SEGMENT_BYTES = 16 << 10
 CHUNK_BYTES = 8 << 10
 RECORDS_PER_FILE = 10_000
 END = b"\r\n\r\n"
+GZIP = b"\x1f\x8b"
 DATE = "2026-01-01T00:00:00Z"      # archives of the same pages are the same, byte for byte
 
 
@@ -99,21 +102,20 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write ``page_id, url, html`` to uncompressed WARC files in a new folder.
+    """Write ``page_id, url, html`` to compressed WARC files in a new folder.
 
     Of pages with equal content, the one with the largest id is stored, the others refer to it. A
     null page is empty. Ids must be unique and not null. Further columns are ignored.
     """
-    digests = run_folder(pages.sparkSession, "page-digests")
-    pages.select("page_id", "html").mapInArrow(_digests, "page_id long, digest string").write.parquet(digests)
-    digests = pages.sparkSession.read.parquet(digests)
-    originals = digests.groupBy("digest").agg(F.max("page_id").alias("original"))
-    content = pages.select("page_id", "url", "html").join(digests.join(originals, "digest"), "page_id").select(
-        "page_id", "url", "html", "digest", "original")
-    records = content.mapInArrow(_records, "record binary")
-    # A text sink writes the bytes of a string as they are, and the end of a record as its line end.
-    records.select(F.col("record").cast("string").alias("value")).write.option(
-        "lineSep", END.decode()).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    found = pages.select("page_id", "html").mapInArrow(_digests, "page_id long, digest string")
+    with passing(found, "page-digests") as digests, freeing_shuffles(pages.sparkSession):
+        originals = digests.groupBy("digest").agg(F.max("page_id").alias("original"))
+        content = pages.select("page_id", "url", "html").join(digests.join(originals, "digest"), "page_id").select(
+            "page_id", "url", "html", "digest", "original")
+        records = content.mapInArrow(_records, "record binary")
+        # A text sink writes the bytes of a string as they are, and the end of a record as its line end.
+        records.select(F.col("record").cast("string").alias("value")).write.option("lineSep", END.decode()).option(
+            "maxRecordsPerFile", RECORDS_PER_FILE).text(folder, compression="gzip")
 
 
 def _parse(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -146,7 +148,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column(0):
             rows, size = [], 0
-            for h, block in _parse(content.as_py()):
+            content = content.as_py()
+            for h, block in _parse(gzip.decompress(content) if content.startswith(GZIP) else content):
                 number = h.get("warc-segment-number")
                 record = h["warc-record-id"]
                 rows.append((record, h["warc-type"], h.get("warc-target-uri"), h.get("warc-payload-digest"),
@@ -177,8 +180,9 @@ def _payload(block: bytes) -> tuple[bytes | None, int | None]:
 def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pages from records with their blocks in order; damaged ones are marked, not dropped."""
     for batch in batches:
-        payloads, sizes, complete = [], [], []
-        for blocks, last, total in zip(*(batch.column(i) for i in range(5, 8)), strict=True):
+        payloads, sizes, complete, digests = [], [], [], []
+        for digest, blocks, last, total in zip(*(batch.column(i) for i in (3, 5, 6, 7)), strict=True):
+            digest = digest.as_py()
             block = b"".join(blocks.as_py())
             try:
                 whole = last.as_py() == len(blocks) and total.as_py() in (None, len(block)) and (
@@ -186,11 +190,15 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 payload, size = _payload(block) if whole else (None, None)
             except ValueError:
                 payload, size, whole = None, None, False
+            if payload is not None:
+                digest, announced = f"sha1:{payload_digest(payload)}", digest
+                whole = announced in (None, digest)
+            digests.append(digest)
             payloads.append(payload)
             sizes.append(size)
             complete.append(whole)
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:5], pa.array(payloads, pa.binary()), pa.array(sizes, pa.int64()), pa.array(complete)],
+            [*batch.columns[:3], pa.array(digests, pa.string()), batch.column(4), pa.array(payloads, pa.binary()), pa.array(sizes, pa.int64()), pa.array(complete)],
             [x.split()[0] for x in PAGE.split(", ")])
 
 
@@ -198,8 +206,9 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The responses and revisits in a folder of archives, segments put together.
 
     ``payload`` is the content without transfer framing, null for revisits; ``payload_bytes`` its
-    length. ``complete`` is false, and both are null, where segments are missing, their total length
-    is not the one announced, or the framing is broken.
+    length and ``digest`` its own digest, for revisits the one announced. ``complete`` is false, and both are null, where segments are missing, their total length
+    is not the one announced, or the framing is broken. It is also false where the content does not have
+    the digest announced.
     """
     files = spark.read.format("binaryFile").load(folder).select("content")
     records = files.mapInArrow(_read, RECORD)

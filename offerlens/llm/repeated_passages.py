@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from offerlens.llm.text_blocks import hash_spans, text_bytes, window_hashes
 from offerlens.sources.tables import read_table
 
 LENGTH = 50
+PARTS = 4            # strings are shuffled in so many parts, one after the other, to need less disk
 INNER = 20           # length of the shorter strings; longer ones repeat less often by chance
 
 
@@ -122,11 +124,16 @@ def _shared_strings(docs: DataFrame, contents: DataFrame) -> DataFrame:
     unlike = contents.join(several, "key").groupBy(F.col("first").alias("doc_id")).agg(
         F.collect_list(F.struct("start", "size")).alias("stretches"))
     strings = docs.join(unlike, "doc_id").select("doc_id", "text", "stretches").mapInArrow(_strings, STRING)
+    shared = []
     with passing(strings, "unlike-strings") as strings:
-        owners = strings.groupBy("string").agg(F.min("first").alias("owner"), F.max("first").alias("last"))
-        with passing(owners.where("owner < last").drop("last"), "string-owners") as owners:
-            return written(strings.join(owners, "string").where("owner < first").groupBy("first", "start").agg(
-                F.collect_list(F.struct("place", "owner")).alias("other")), "shared-strings")
+        for part in range(PARTS):
+            some = strings.where(F.pmod("string", F.lit(PARTS)) == part)
+            owners = some.groupBy("string").agg(F.min("first").alias("owner"), F.max("first").alias("last"))
+            with passing(owners.where("owner < last").drop("last"), "string-owners") as owners:
+                shared.append(written(some.join(owners, "string").where("owner < first").select(
+                    "first", "start", "place", "owner"), "shared-strings"))
+    return reduce(DataFrame.unionByName, shared).groupBy("first", "start").agg(
+        F.collect_list(F.struct("place", "owner")).alias("other"))
 
 
 def _gone(docs: DataFrame, stretches: DataFrame) -> DataFrame:

@@ -147,9 +147,14 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document as often as the mix wants it, numbered by ``copy``."""
+    """Every document as often as the mix wants it, numbered by ``copy``.
+
+    ``n_tokens``, ``rate`` and ``copy`` take the place of columns of these names in ``docs``.
+    """
     model = _language_model(docs)
-    members = cut_lineage(with_domains(docs, model))
+    held = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    members = cut_lineage(with_domains(held, model).drop("text"))
     mixed = with_rates(members, fit_rates(members, list(LANGUAGE_SHARES.values()))).where("copies > 0")
-    return mixed.select(*docs.columns, "n_tokens", "rate", F.explode(
+    own = [f"document.{c}" for c in docs.columns if c not in ("n_tokens", "rate", "copy")]
+    return mixed.select(*own, "n_tokens", "rate", F.explode(
         F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))

@@ -152,5 +152,6 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     Texts and measures are written side by side and read back: no text is shuffled, none is measured
     twice, and repeated or missing ids cannot go wrong.
     """
-    measures = cut_lineage(text_measures(docs, docs.columns))
-    return judge(measures, fit_rules(measures)).where("kept").select(docs.columns)
+    held = docs.select("text", F.struct("*").alias("document"))        # columns named like a measure stay apart
+    measures = cut_lineage(text_measures(held, ["document"]))
+    return judge(measures, fit_rules(measures)).where("kept").select("document.*")

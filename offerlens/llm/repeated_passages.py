@@ -130,7 +130,7 @@ def _shared_strings(docs: DataFrame, contents: DataFrame) -> DataFrame:
             some = strings.where(F.pmod("string", F.lit(PARTS)) == part)
             owners = some.groupBy("string").agg(F.min("first").alias("owner"), F.max("first").alias("last"))
             with passing(owners.where("owner < last").drop("last"), "string-owners") as owners:
-                shared.append(written(some.join(owners, "string").where("owner < first").select(
+                shared.append(written(some.join(owners.hint("shuffle_hash"), "string").where("owner < first").select(
                     "first", "start", "place", "owner"), "shared-strings"))
     return reduce(DataFrame.unionByName, shared).groupBy("first", "start").agg(
         F.collect_list(F.struct("place", "owner")).alias("other"))
@@ -188,7 +188,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     keys = docs.mapInArrow(_document_keys, KEYS)
     several = keys.groupBy("key").count().where("count > 1")       # a document lists a key once
-    wanted = keys.join(several.select("key"), "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    wanted = keys.join(several.select("key").hint("shuffle_hash"), "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     with passing(wanted, "repeated-keys") as wanted:
         stretches = written(docs.join(wanted, "doc_id").select("doc_id", "text", "keys").mapInArrow(
             _stretches, STRETCH), "repeated-stretches")

@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm.samples import labelled_texts
-from offerlens.llm.text_blocks import blocks, mix
+from offerlens.llm.text_blocks import blocks, mix, shingles
 from offerlens.sources.tables import read_table
 
 TRAINING_DOCUMENTS = 12_000
-DEPARTURE = 3            # a class keeps its own count of a word only beyond this factor of the shared one
+DEPARTURES = (2, 3, 5)    # a class keeps its own count of a word only beyond this factor of the shared one
+FOLDS = 4
 WORD_SLOTS = 1 << 20
 DISCOUNT = 0.75
 UNSEEN = 0.05            # share of the shared counts set aside for words never seen
@@ -64,23 +65,17 @@ def _continuations(texts: list[np.ndarray]) -> np.ndarray:
     return np.bincount(_slots(hashes[where]), minlength=WORD_SLOTS).astype(float)
 
 
-def _kneser_ney(texts: list[list[np.ndarray]]) -> np.ndarray:
-    """Log-likelihood ratio of the second class to the first, from their texts' word hashes.
-
-    The ordinary class usually has far more text. Both models read about as many words, or the
-    larger one would know more words and win on any rare one; the rest counts as shared.
-    """
-    size = min(sum(map(len, own)) for own in texts)
-    shared = sum(_continuations(own) for own in texts)
+def _kneser_ney(classes: list[np.ndarray], departure: float) -> np.ndarray:
+    """Log-likelihood ratio of the second class to the first, from the continuation counts of both."""
+    shared = sum(classes)
     shared += max(UNSEEN * shared.sum(), 1) / WORD_SLOTS
     shared /= shared.sum()
     logs = []
-    for own in texts:
-        counts = _continuations(own[:int(np.searchsorted(np.cumsum([0, *map(len, own)]), size))])
+    for counts in classes:
         total = max(counts.sum(), 1)
         freed = np.minimum(counts, DISCOUNT).sum() / total or 1
         expected = shared * total
-        usual = (counts <= DEPARTURE * (expected + 1)) & (counts >= expected / DEPARTURE - 1)
+        usual = (counts <= departure * (expected + 1)) & (counts >= expected / departure - 1)
         logs.append(np.log(np.where(usual, shared, np.maximum(counts - DISCOUNT, 0) / total + freed * shared)))
     return (logs[1] - logs[0]).astype(np.float32)
 
@@ -104,23 +99,41 @@ def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 30) -> tuple[np.ndarra
     return w[:-1], float(w[-1])
 
 
+def _fold(words: np.ndarray) -> int:
+    """The fold of a text. Near copies nearly always share one, or models would be judged by texts they know."""
+    return int(shingles(words, 5)[0] >> np.uint64(3)) % FOLDS if len(words) else 0
+
+
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from rows ``text, label`` (1 toxic, 0 ordinary), few enough for one machine.
 
-    Three quarters of the texts train the models, the others set the scale of the score. Without
-    examples of both classes every score is the share of toxic ones.
+    Each fold of the texts is read by models of the other folds. These readings choose among `DEPARTURES`
+    and set the scale of the score; the final models learn from all texts. Without examples of both classes
+    every score is the share of toxic ones.
     """
     rows = labelled.select("text", "label").mapInArrow(_word_hashes, "words binary, label int").collect()
-    rows.sort(key=lambda r: bytes(r.words[:64]))
-    texts = [(np.frombuffer(r.words, np.uint64), int(r.label == 1)) for r in rows]
-    ratios = _kneser_ney([[t for i, (t, y) in enumerate(texts) if y == c and i % 4] for c in (0, 1)])
-    held = texts[::4]
-    y = np.array([y for _, y in held], float)
+    texts = [np.frombuffer(r.words, np.uint64) for r in rows]
+    y = np.array([r.label == 1 for r in rows], float)
     if not 0 < y.sum() < len(y):
-        share = (sum(y for _, y in texts) + 0.5) / (len(texts) + 1)
-        return ToxicityModel(ratios, np.zeros(2), float(np.log(share / (1 - share))))
-    x = np.concatenate([_differences(ratios, t, np.array([0, len(t)])) for t, _ in held])
-    return ToxicityModel(ratios, *_logistic(x, y))
+        share = (y.sum() + 0.5) / (len(y) + 1)
+        return ToxicityModel(np.zeros(WORD_SLOTS, np.float32), np.zeros(2), float(np.log(share / (1 - share))))
+    folds = np.array([_fold(t) for t in texts])
+
+    def counts(chosen: np.ndarray) -> list[np.ndarray]:
+        return [_continuations([texts[i] for i in np.flatnonzero(chosen & (y == c))]) for c in (0, 1)]
+
+    others = [counts(folds != k) for k in range(FOLDS)]
+    fits = []
+    for departure in DEPARTURES:
+        x = np.empty((len(texts), 2))
+        for k in range(FOLDS):
+            ratios = _kneser_ney(others[k], departure)
+            for i in np.flatnonzero(folds == k):
+                x[i] = _differences(ratios, texts[i], np.array([0, len(texts[i])]))
+        slope, offset = _logistic(x, y)
+        fits.append((np.logaddexp(0, (1 - 2 * y) * (x @ slope + offset)).sum(), departure, slope, offset))
+    _, departure, slope, offset = min(fits, key=lambda fit: fit[:2])
+    return ToxicityModel(_kneser_ney(counts(y >= 0), departure), slope, offset)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -191,10 +191,25 @@ def test_order_of_words_scores_higher_than_noise(spark):
     model = masked_model.fit_masked_model(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
     mixed = " ".join(rng.sample(rows[0][1].split(), 150))
     odd = spark.createDataFrame([(1, rows[0][1]), (2, mixed), (3, None)], "doc_id long, text string")
-    got = {r.doc_id: r.per_word for r in masked_model.masked_scores(odd, *model).collect()}
+    got = {r.doc_id: r.per_word for r in masked_model.masked_scores(odd, model).collect()}
     assert got[1] > got[2] and got[3] == 0
 
 
+def test_words_that_share_a_code_have_their_own_probability(spark):
+    """Two rare words with one code, alone in their texts: their scores differ by their counts alone."""
+    names = pa.array([f"rare{i}" for i in range(200)])
+    codes = masked_model._coder(np.empty(0, np.uint64))(next(masked_model.blocks(names)).hashes)
+    code = np.argmax(np.bincount(codes))
+    zebra, quagga = (names[i].as_py() for i in np.flatnonzero(codes == code)[:2])
+    rows = [(i, " ".join(f"f{k}" for k in range(masked_model.FREQUENT))) for i in range(5)] + [
+        (10, zebra), (11, zebra), (12, quagga), (12, None), (None, f"{quagga} {zebra}"), (None, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in masked_model.masked_scores(df, masked_model.fit_masked_model(df)).collect()}
+    assert len(got) == 9 and got[12].n_words == 1 and got[None].n_words == 2
+    assert got[10].log_likelihood == pytest.approx(got[11].log_likelihood)
+    assert got[10].log_likelihood - got[12].log_likelihood == pytest.approx(np.log(3 / 2), abs=2e-3)
+
+
 def test_archives_round_trip(spark, tmp_path):
     rng = random.Random(9)
     rows = [(1, "http://a", "x" * 100), (2, None, "x" * 100), (3, "http://c", None), (4, "http://d", ""),
@@ -217,6 +232,6 @@ def test_empty_table(spark):
     assert decontamination.contaminated_documents(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
     measures = quality_rules.text_measures(none, ["doc_id"])
     assert quality_rules.judge(measures, quality_rules.fit_rules(measures)).count() == 0
-    assert masked_model.masked_scores(none, *masked_model.fit_masked_model(none)).count() == 0
+    assert masked_model.masked_scores(none, masked_model.fit_masked_model(none)).count() == 0
     members = mixing.with_domains(none, mixing.fit_domains(none.withColumnRenamed("lang", "domain"), ["a", "b"]))
     assert mixing.with_rates(members, mixing.fit_rates(members, [1, 1])).count() == 0

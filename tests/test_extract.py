@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from offerlens.functions.html import collapse_space, parse_html
+from offerlens.functions.html import _any_page, _ordinary_page, collapse_space, parse_html
 from offerlens.operators import extract as ex
 
 # Made up for the test: a marketplace page with padded spec values and a fragment price.
@@ -148,3 +148,17 @@ def test_manufacturer_number_of_labeled_cells():
         <table><tr><th>EAN</th><td>871</td></tr><tr><th>Artikelnummer fabrikant</th><td>MX-9</td></tr></table>"""
     assert ex.attribute_offer_rows(_row(page, "data_th"))[0][2:] == (
         "871", "77", "MX-9", None, "Zee", "Pomp", "9.50")
+
+
+def _shape(page):
+    return [n if isinstance(n, str) else (n.tag, n.attrs, n.parent.tag) for n in page.nodes()]
+
+
+def test_ordinary_markup_needs_no_tolerant_tokenizer():
+    """Both ways to read a page give one tree; only pages with other markup take the slow one. Made-up pages."""
+    ordinary = ("<?xml version='1.0'?><!DOCTYPE html><ul class=a id='b' ID=c hidden><li>one &amp; two<!-- x --> three<li><x-y/>"
+                "<SCRIPT src=/s.js>'<td>' && 1</script ></ul></b>tail<br>\n<table><tr><th>EAN<td data-th=\"a>b\">1</table>&lt")
+    assert _shape(_ordinary_page(ordinary)) == _shape(_any_page(ordinary))
+    for other in ("<a\xa0b>", "1 < 2", "<td a = 1>", "<script>open", "<p <b>", "<![x[y]]>", "<!-- a -- b -->", "<div title='>"):
+        assert _ordinary_page(other) is None
+        assert _shape(parse_html(other)) == _shape(_any_page(other))

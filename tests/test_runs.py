@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from offerlens.operators.delta import catalog_delta
 from offerlens.operators.store import store_key
 from offerlens.plans import runs
-from offerlens.plans.catalog_jobs import written_delta
-from offerlens.plans.extraction_jobs import extract_offers_all_layouts
+from offerlens.plans.catalog_jobs import written_catalog, written_delta
+from offerlens.plans.extraction_jobs import extract_offers_all_layouts, page_offers
 from offerlens.sources import tables as t
 from offerlens.streaming import jobs as sj
 
@@ -66,3 +66,12 @@ def test_listings_and_sitemaps_give_no_offers(spark, small):
     found = offers.join(urls, "page_id")
     assert found.count() > 0
     assert found.where("url LIKE '%/zoeken?%' OR url LIKE '%.xml'").count() == 0
+
+
+def test_the_catalog_with_searched_shops_matches_like_the_delta_of_each_shop(spark, small):
+    shops, catalog = t.profiles(spark, small), t.clean_catalog(t.catalog_raw(spark, small))
+    offers, searched = page_offers(spark, small), written_catalog(spark, small)
+    assert searched.count() == catalog.count()
+    found, expected = (runs.match_offers(offers, shops, rows, catalog).select(
+        "item", "rules", "sku_matches", "ean_matches").collect() for rows in (searched, written_delta(spark, small)))
+    assert found and sorted(found) == sorted(expected)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from offerlens.functions.html import _any_page, _ordinary_page, collapse_space, parse_html
+from offerlens.functions.html import _any_page, _cut_page, _ordinary_page, collapse_space, parse_html
 from offerlens.operators import extract as ex
 
 # Made up for the test: a marketplace page with padded spec values and a fragment price.
@@ -162,3 +162,21 @@ def test_ordinary_markup_needs_no_tolerant_tokenizer():
     for other in ("<a\xa0b>", "1 < 2", "<td a = 1>", "<script>open", "<p <b>", "<![x[y]]>", "<!-- a -- b -->", "<div title='>"):
         assert _ordinary_page(other) is None
         assert _shape(parse_html(other)) == _shape(_any_page(other))
+
+
+def test_pages_cut_at_every_tag_give_the_same_tree():
+    """The fastest way to read a page, which leaves pages with other markup to the slower ones. Made-up pages."""
+    ordinary = ("<?xml version='1.0'?><!DOCTYPE html>one > <ul class=a id='b' ID=c hidden><li>one &amp; two<!-- <b>-x --> three<li>"
+                "<x-y/><SCRIPT src=/s.js>'<td>' && 1 <!-- </script ></ul></b>tail<br>\n<style>x</style><table><tr><th>EAN<td>1</table>&lt")
+    assert _shape(_cut_page(ordinary)) == _shape(_any_page(ordinary))
+    for other in ("<td data-th='a>b'>1", "<td data-th='a<b'>1", "1 < 2", "<script>open", "<p <b>", "<!-- a -- b -->", "<!-->", "<!-- <b>"):
+        assert _cut_page(other) is None
+        assert _shape(parse_html(other)) == _shape(_ordinary_page(other) or _any_page(other))
+
+
+def test_a_released_page_is_freed_without_the_garbage_collector():
+    page = parse_html("<ul><li>one<li>two</ul>")
+    nodes = page.listed[:]
+    assert nodes[1].parent is nodes[0]
+    page.release()
+    assert all(node.parent is None for node in nodes)

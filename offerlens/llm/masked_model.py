@@ -10,8 +10,8 @@ counts of all words, a table that grows with the corpus and stays distributed. A
 the output is two small softmaxes instead of one large one: the first digit given the context, then the
 second given both.
 
-Training reads all documents: in each pass every task masks `MASKED_SHARE` of their words, improves its
-own copy of the network on them, and the copies are averaged.
+Training masks every word of every document in turn: each task improves its own copy of the network on the
+words of its documents, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -32,15 +32,15 @@ DIGITS = 64                    # codes are DIGITS x DIGITS
 FREQUENT = 3072                # words with a code of their own
 WIDTH = 16
 OFFSETS = (-2, -1, 1, 2)
-MASKED_SHARE = 0.05
-PASSES = 2
 BATCH = 2048
-TRAINING_BATCH = 512
+TRAINING_BATCH = 1024
 RATE = 1.0
 PARTS = 16                     # pieces in which the copies are averaged
 
 _CODES = DIGITS * DIGITS
 _ONES = np.ones(DIGITS, np.float32)
+_ONE_HOT = np.eye(DIGITS, dtype=np.float32)
+_TABLES = np.arange(len(OFFSETS)) * (_CODES + 1)      # where each offset's rows begin in all context rows
 _SHAPES = {"context": (len(OFFSETS), _CODES + 1, WIDTH), "first": (WIDTH, DIGITS), "first_bias": (DIGITS,),
            "given": (DIGITS, WIDTH), "second": (WIDTH, DIGITS), "second_bias": (DIGITS, DIGITS)}
 
@@ -54,6 +54,11 @@ class MaskedModel(NamedTuple):
     word_counts: DataFrame
 
 
+def _steps(rate: float, n: np.ndarray) -> np.ndarray:
+    """What a summed change of ``n`` words counts for."""
+    return (rate / np.maximum(np.maximum(8 * np.sqrt(n), n), 1)).astype(np.float32)
+
+
 class Network:
     """The network's arrays, all views of one flat array."""
 
@@ -85,12 +90,15 @@ class Network:
             self.first += rate * hidden.T @ p / len(codes)
             self.first_bias += rate * p.mean(axis=0)
             self.second += rate * both.T @ q / len(codes)
-            # Rows of one code are summed by sorting; frequent codes move no faster than others.
-            for table, rows, gradient in [(self.given, one, back), (self.second_bias, one, q)] + [
-                    (self.context[k], context[:, k], down) for k in range(len(OFFSETS))]:
-                order = np.argsort(rows, kind="stable")
-                keys, starts, n = np.unique(rows[order], return_index=True, return_counts=True)
-                table[keys] += rate * np.add.reduceat(gradient[order], starts) / np.sqrt(n)[:, None] / 8
+            # The changes of one code are summed; frequent codes move no faster than others, and none beyond its mean change.
+            rows = context + _TABLES
+            step = _steps(rate, np.bincount(rows.ravel())[rows])
+            np.add.at(self.context.reshape(-1), (rows[:, :, None] * WIDTH + np.arange(WIDTH)).ravel(),
+                      (step[:, :, None] * down[:, None, :]).ravel())
+            has = _ONE_HOT[one].T
+            step = _steps(rate, np.bincount(one, minlength=DIGITS))[:, None]
+            self.given += step * (has @ back)
+            self.second_bias += step * (has @ q)
         return chosen - np.log(sum_p) - np.log(sum_q)
 
 
@@ -157,13 +165,15 @@ def _rare_words(code: Callable[[np.ndarray], np.ndarray]):
     return run
 
 
-def _trainer(code, start: np.ndarray, number: int):
+def _trainer(code: Callable[[np.ndarray], np.ndarray], start: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = Network(start.copy()), 0
+        network, seen, rng = Network(start.copy()), 0, np.random.default_rng(11)
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
         def learn() -> int:
             context, codes = (np.concatenate(x) for x in zip(*waiting, strict=True))
+            order = rng.permutation(len(codes))       # neighbours are much alike and would pull the network one way
+            context, codes = context[order], codes[order]
             for i in range(0, len(codes), TRAINING_BATCH):
                 network.logs(context[i:i + TRAINING_BATCH], codes[i:i + TRAINING_BATCH], RATE)
             waiting.clear()
@@ -172,9 +182,7 @@ def _trainer(code, start: np.ndarray, number: int):
         for batch in batches:
             for block in blocks(batch.column(0)):
                 codes = code(block.hashes)
-                place = np.arange(len(codes), dtype=np.uint64)
-                masked = mix(block.hashes + place * np.uint64(2 * number + 1)) < np.uint64(int(MASKED_SHARE * 2 ** 64))
-                waiting.append((_contexts(codes, block.first_word, np.flatnonzero(masked)), codes[masked]))
+                waiting.append((_contexts(codes, block.first_word, np.arange(len(codes))), codes))
                 if sum(len(c) for _, c in waiting) >= BATCH:
                     seen += learn()
         if waiting:
@@ -219,13 +227,12 @@ def fit_masked_model(docs: DataFrame) -> MaskedModel:
     network.first_bias[:] = np.log(share.sum(axis=1) / share.sum())
     network.second_bias[:] = np.log(share / share.sum(axis=1, keepdims=True))
     schema = "part long, weight double, piece binary"
-    for number in range(PASSES):
-        copies = texts.mapInArrow(_trainer(code, flat, number), schema)
-        # Two levels, so that no task averages the copies of all tasks.
-        near = copies.repartition("part", F.spark_partition_id() % 32).mapInArrow(_average, schema)
-        parts = near.repartition(PARTS, "part").mapInArrow(_average, schema).collect()
-        if parts:
-            flat = np.concatenate([np.frombuffer(r.piece, np.float32) for r in sorted(parts, key=lambda r: r.part)])
+    copies = texts.mapInArrow(_trainer(code, flat), schema)
+    # Two levels, so that no task averages the copies of all tasks.
+    near = copies.repartition("part", F.spark_partition_id() % 32).mapInArrow(_average, schema)
+    parts = near.repartition(PARTS, "part").mapInArrow(_average, schema).collect()
+    if parts:
+        flat = np.concatenate([np.frombuffer(r.piece, np.float32) for r in sorted(parts, key=lambda r: r.part)])
     return MaskedModel(vocabulary, code_counts, flat, counts)
 
 

@@ -195,6 +195,24 @@ def test_order_of_words_scores_higher_than_noise(spark):
     assert got[1] > got[2] and got[3] == 0
 
 
+def test_network_learns_from_every_word():
+    code, size = masked_model._coder(np.empty(0, np.uint64)), sum(int(np.prod(s)) for s in masked_model._SHAPES.values())
+    texts = [words(random.Random(i), 700) for i in range(5)] + [None, "", "one two"]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    parts = list(masked_model._trainer(code, np.zeros(size, np.float32))(iter([batch, batch])))
+    assert len(parts) == masked_model.PARTS
+    assert {part.column("weight")[0].as_py() for part in parts} == {2 * (5 * 700 + 2)}
+
+
+def test_network_stays_stable_on_repetitive_texts(spark):
+    """Made-up texts that say one thing over and over do not spoil the scores of the others."""
+    rng = random.Random(8)
+    rows = [(i, words(rng, 300, 50)) for i in range(40)] + [(100 + i, f"w{i} again " * 20_000) for i in range(3)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.per_word for r in masked_model.masked_scores(df, masked_model.fit_masked_model(df)).collect()}
+    assert min(got[i] for i in range(40)) > -15 and min(got[100 + i] for i in range(3)) > -5
+
+
 def test_words_that_share_a_code_have_their_own_probability(spark):
     """Two rare words with one code, alone in their texts: their scores differ by their counts alone."""
     names = pa.array([f"rare{i}" for i in range(200)])

@@ -39,10 +39,12 @@ PARTS = 16                     # pieces in which the copies are averaged
 
 _CODES = DIGITS * DIGITS
 _ONES = np.ones(DIGITS, np.float32)
-_ONE_HOT = np.eye(DIGITS, dtype=np.float32)
-_TABLES = np.arange(len(OFFSETS)) * (_CODES + 1)      # where each offset's rows begin in all context rows
-_SHAPES = {"context": (len(OFFSETS), _CODES + 1, WIDTH), "first": (WIDTH, DIGITS), "first_bias": (DIGITS,),
-           "given": (DIGITS, WIDTH), "second": (WIDTH, DIGITS), "second_bias": (DIGITS, DIGITS)}
+_ROWS = len(OFFSETS) * (_CODES + 1)
+_PAIRS = np.arange(_ROWS * WIDTH // 2).reshape(_ROWS, WIDTH // 2)      # a row's numbers, two by two
+_TABLES = np.arange(0, _ROWS, _CODES + 1)[:, None]    # where each offset's rows begin in all context rows
+# The last row of "first" is its bias.
+_SHAPES = {"context": (_ROWS, WIDTH), "first": (WIDTH + 1, DIGITS), "given": (DIGITS, WIDTH), "second": (WIDTH, DIGITS),
+           "second_bias": (DIGITS, DIGITS)}
 
 
 class MaskedModel(NamedTuple):
@@ -54,13 +56,15 @@ class MaskedModel(NamedTuple):
     word_counts: DataFrame
 
 
-def _steps(rate: float, n: np.ndarray) -> np.ndarray:
-    """What a summed change of ``n`` words counts for."""
-    return (rate / np.maximum(np.maximum(8 * np.sqrt(n), n), 1)).astype(np.float32)
+_N = np.arange(BATCH * len(OFFSETS) + 1)
+_STEPS = (1 / np.maximum(np.maximum(8 * np.sqrt(_N), _N), 1)).astype(np.float32)     # what a summed change of n words counts for
 
 
 class Network:
-    """The network's arrays, all views of one flat array."""
+    """The network's arrays, all views of one flat array, and room for up to ``BATCH`` words.
+
+    The room is used again for each batch, as fresh memory would cost about as much time as the arithmetic.
+    """
 
     def __init__(self, flat: np.ndarray):
         self.flat, at = flat, 0
@@ -68,37 +72,57 @@ class Network:
             size = int(np.prod(shape))
             setattr(self, name, flat[at:at + size].reshape(shape))
             at += size
+        self.room = [np.ones((BATCH, width), np.float32) for width in (WIDTH + 1, WIDTH, WIDTH, DIGITS, DIGITS, DIGITS)]
+        self.changes = np.empty((len(OFFSETS), BATCH, WIDTH), np.float32)
+        self.places = np.empty((len(OFFSETS) * BATCH, WIDTH // 2), np.int64)
 
     def logs(self, context: np.ndarray, codes: np.ndarray, rate: float = 0.0) -> np.ndarray:
         """Log-probability of each code given its context; with a rate, also learn from them."""
+        n = len(codes)
         one, two = codes // DIGITS, codes % DIGITS
-        at = np.arange(len(codes))
-        hidden = np.tanh(sum(self.context[k][context[:, k]] for k in range(len(OFFSETS))))
-        both = hidden + self.given[one]
-        p, q = hidden @ self.first + self.first_bias, both @ self.second + self.second_bias[one]
+        at, rows = np.arange(n), context + _TABLES
+        known, both, other, p, q, bias = (x[:n] for x in self.room)
+        hidden = known[:, :WIDTH]                      # the last column stays 1, for the bias
+        np.take(self.context, rows[0], axis=0, out=both, mode="clip")
+        for row in rows[1:]:
+            both += np.take(self.context, row, axis=0, out=other, mode="clip")
+        np.tanh(both, out=hidden)
+        np.take(self.given, one, axis=0, out=both, mode="clip")
+        both += hidden
+        np.matmul(known, self.first, out=p)
+        np.matmul(both, self.second, out=q)
+        q += np.take(self.second_bias, one, axis=0, out=bias, mode="clip")
         chosen = p[at, one] + q[at, two]
-        for x in (p, q):               # hidden units are at most 1 in size, so this cannot overflow
-            np.exp(np.minimum(x, 80, out=x), out=x)
+        for x in (p, q):
+            if n and x.max() > 80:                     # beyond that, the sums could overflow
+                np.minimum(x, 80, out=x)
+            np.exp(x, out=x)
         sum_p, sum_q = p @ _ONES, q @ _ONES
         if rate:
-            p /= -sum_p[:, None]
-            q /= -sum_q[:, None]
+            p *= (-1 / sum_p)[:, None]
+            q *= (-1 / sum_q)[:, None]
             p[at, one] += 1
             q[at, two] += 1
-            back = q @ self.second.T
-            down = (p @ self.first.T + back) * (1 - hidden ** 2)
-            self.first += rate * hidden.T @ p / len(codes)
-            self.first_bias += rate * p.mean(axis=0)
-            self.second += rate * both.T @ q / len(codes)
+            down = np.matmul(p, self.first[:WIDTH].T, out=other)
+            down += q @ self.second.T
+            down *= 1 - hidden ** 2
+            has = bias.reshape(DIGITS, n)              # the biases are no longer needed
+            has[:] = 0
+            has[one, at] = 1
+            per_digit = has @ q
+            back = per_digit @ self.second.T
+            self.first += rate / n * (known.T @ p)
+            self.second += rate / n * (both.T @ q)
             # The changes of one code are summed; frequent codes move no faster than others, and none beyond its mean change.
-            rows = context + _TABLES
-            step = _steps(rate, np.bincount(rows.ravel())[rows])
-            np.add.at(self.context.reshape(-1), (rows[:, :, None] * WIDTH + np.arange(WIDTH)).ravel(),
-                      (step[:, :, None] * down[:, None, :]).ravel())
-            has = _ONE_HOT[one].T
-            step = _steps(rate, np.bincount(one, minlength=DIGITS))[:, None]
-            self.given += step * (has @ back)
-            self.second_bias += step * (has @ q)
+            step = rate * _STEPS[np.bincount(rows.ravel())[rows]]
+            changes = self.changes.reshape(-1)[:rows.size * WIDTH]
+            np.multiply(step[:, :, None], down, out=changes.reshape(len(OFFSETS), n, WIDTH))
+            # Two numbers are added at once, as the parts of a complex one.
+            places = np.take(_PAIRS, rows.ravel(), axis=0, out=self.places[:rows.size], mode="clip")
+            np.add.at(self.context.reshape(-1).view(np.complex64), places.ravel(), changes.view(np.complex64))
+            step = rate * _STEPS[np.bincount(one, minlength=DIGITS)][:, None]
+            self.given += step * back
+            self.second_bias += step * per_digit
         return chosen - np.log(sum_p) - np.log(sum_q)
 
 
@@ -106,25 +130,32 @@ def _coder(vocabulary: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """Codes of word hashes; ``vocabulary`` holds the frequent words' hashes, most frequent first."""
     order = np.argsort(vocabulary)
     known = vocabulary[order]
+    # Hashes are even, so their first 16 bits lead to one or a few frequent words, the first of which stands here.
+    begins = np.searchsorted(known >> np.uint64(48), np.arange((1 << 16) + 1, dtype=np.uint64))
+    most = int(np.diff(begins).max())
 
     def code(hashes: np.ndarray) -> np.ndarray:
-        rare = (FREQUENT + mix(hashes) % np.uint64(_CODES - FREQUENT)).astype(np.int64)
-        if not len(known):
-            return rare
-        place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        return np.where(known[place] == hashes, order[place], rare)
+        out = (FREQUENT + mix(hashes) % np.uint64(_CODES - FREQUENT)).astype(np.int64)
+        place = begins[hashes >> np.uint64(48)]
+        for k in range(most):
+            at = np.minimum(place + k, len(known) - 1)
+            out = np.where(known[at] == hashes, order[at], out)
+        return out
     return code
 
 
-def _contexts(codes: np.ndarray, first_word: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Codes around the words at ``places``; beyond the ends of a text stands one more code."""
-    text = np.searchsorted(first_word, places, "right")
-    low, high = first_word[text - 1], first_word[text]
-    out = np.full((len(places), len(OFFSETS)), _CODES, np.int64)
-    for k, offset in enumerate(OFFSETS):
-        other = places + offset
-        inside = (other >= low) & (other < high)
-        out[inside, k] = codes[other[inside]]
+def _contexts(codes: np.ndarray, first_word: np.ndarray) -> np.ndarray:
+    """Codes around every word, a row per offset; beyond the ends of a text stands one more code."""
+    out = np.full((len(OFFSETS), len(codes)), _CODES, np.int64)
+    low, high = first_word[:-1], first_word[1:]
+    for row, offset in zip(out, OFFSETS, strict=True):
+        if offset < 0:
+            row[-offset:] = codes[:offset]
+        else:
+            row[:-offset] = codes[offset:]
+        for k in range(abs(offset)):                   # words so near an end that the offset leaves their text
+            near = low + k if offset < 0 else high - 1 - k
+            row[near[(near >= low) & (near < high)]] = _CODES
     return out
 
 
@@ -154,7 +185,8 @@ def _rare_words(code: Callable[[np.ndarray], np.ndarray]):
             for block in blocks(batch.column(1)):
                 rare = np.flatnonzero(code(block.hashes) >= FREQUENT)
                 text, words = np.searchsorted(block.first_word, rare, "right") - 1, block.hashes[rare]
-                order = np.lexsort((words, text))
+                # One key sorts several times faster than two. If different words share it, one may only get more rows.
+                order = np.argsort((text.astype(np.uint64) << np.uint64(44)) | (words >> np.uint64(20)))
                 text, words = text[order], words[order]
                 new = np.ones(len(order), bool)
                 new[1:] = (text[1:] != text[:-1]) | (words[1:] != words[:-1])
@@ -171,18 +203,18 @@ def _trainer(code: Callable[[np.ndarray], np.ndarray], start: np.ndarray):
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
         def learn() -> int:
-            context, codes = (np.concatenate(x) for x in zip(*waiting, strict=True))
+            context, codes = (np.concatenate(x, axis=-1) for x in zip(*waiting, strict=True))
             order = rng.permutation(len(codes))       # neighbours are much alike and would pull the network one way
-            context, codes = context[order], codes[order]
+            context, codes = context[:, order], codes[order]
             for i in range(0, len(codes), TRAINING_BATCH):
-                network.logs(context[i:i + TRAINING_BATCH], codes[i:i + TRAINING_BATCH], RATE)
+                network.logs(context[:, i:i + TRAINING_BATCH], codes[i:i + TRAINING_BATCH], RATE)
             waiting.clear()
             return len(codes)
 
         for batch in batches:
             for block in blocks(batch.column(0)):
                 codes = code(block.hashes)
-                waiting.append((_contexts(codes, block.first_word, np.arange(len(codes))), codes))
+                waiting.append((_contexts(codes, block.first_word), codes))
                 if sum(len(c) for _, c in waiting) >= BATCH:
                     seen += learn()
         if waiting:
@@ -224,7 +256,7 @@ def fit_masked_model(docs: DataFrame) -> MaskedModel:
     flat = (rng.standard_normal(sum(int(np.prod(s)) for s in _SHAPES.values())) * 0.05).astype(np.float32)
     network = Network(flat)
     share = np.maximum(code_counts, 0.5).reshape(DIGITS, DIGITS)          # starts at the plain frequencies
-    network.first_bias[:] = np.log(share.sum(axis=1) / share.sum())
+    network.first[WIDTH] = np.log(share.sum(axis=1) / share.sum())
     network.second_bias[:] = np.log(share / share.sum(axis=1, keepdims=True))
     schema = "part long, weight double, piece binary"
     copies = texts.mapInArrow(_trainer(code, flat), schema)
@@ -251,8 +283,8 @@ def masked_scores(docs: DataFrame, model: MaskedModel) -> DataFrame:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 codes = code(block.hashes)
-                context = _contexts(codes, block.first_word, np.arange(len(codes)))
-                logs = [network.logs(context[i:i + BATCH], codes[i:i + BATCH]) - shared_by[codes[i:i + BATCH]]
+                context = _contexts(codes, block.first_word)
+                logs = [network.logs(context[:, i:i + BATCH], codes[i:i + BATCH]) - shared_by[codes[i:i + BATCH]]
                         for i in range(0, len(codes), BATCH)]
                 total = np.concatenate([[0.0], np.cumsum(np.concatenate([*logs, np.empty(0)]), dtype=np.float64)])
                 n = np.diff(block.first_word)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -204,6 +205,27 @@ def test_network_learns_from_every_word():
     assert {part.column("weight")[0].as_py() for part in parts} == {2 * (5 * 700 + 2)}
 
 
+def test_learning_uses_its_memory_again():
+    """Fresh arrays for each batch would take about as long as the arithmetic."""
+    size = sum(int(np.prod(s)) for s in masked_model._SHAPES.values())
+    network, codes = masked_model.Network(np.zeros(size, np.float32)), np.arange(masked_model.TRAINING_BATCH)
+    context = masked_model._contexts(codes, np.array([0, 1, 1, 3, len(codes)]))
+    assert context[:, :4].T.tolist() == [[4096] * 4, [4096, 4096, 2, 4096], [4096, 1, 4096, 4096], [4096, 4096, 4, 5]]
+    tracemalloc.start()
+    network.logs(context, codes, 1.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1_000_000
+
+
+def test_frequent_words_keep_their_codes():
+    """Also those whose hashes begin alike."""
+    hashes = np.array([7 << 48, (7 << 48) + 5, 3, (7 << 48) + 2, (1 << 64) - 1], np.uint64)
+    code = masked_model._coder(hashes)
+    assert code(hashes).tolist() == [0, 1, 2, 3, 4]
+    assert (code(hashes[:-1] + np.uint64(1)) >= masked_model.FREQUENT).all()
+
+
 def test_network_stays_stable_on_repetitive_texts(spark):
     """Made-up texts that say one thing over and over do not spoil the scores of the others."""
     rng = random.Random(8)

@@ -180,3 +180,11 @@ def test_a_released_page_is_freed_without_the_garbage_collector():
     assert nodes[1].parent is nodes[0]
     page.release()
     assert all(node.parent is None for node in nodes)
+
+
+def test_pages_without_a_marker_element_are_judged_unread(monkeypatch):
+    """Only some layouts mark their product pages; the pages of others need no parse. Made-up pages."""
+    monkeypatch.setattr(ex, "parse_html", lambda body: pytest.fail("the page was read"))
+    row = {"page_id": 1, "site": "a", "layout": "dl", "http_status": 200, "body": "<p>"}
+    assert ex.gate_rows(dict(row)) == [(1, "a", True)]
+    assert ex.error_rows(dict(row)) == []

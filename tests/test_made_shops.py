@@ -163,3 +163,10 @@ def test_current_prices_and_their_ranks(spark, made):
 def test_page_bodies_are_read_once(spark, made):
     plan = ej.page_offers(spark, made)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("http_status") and plan.count("Relation [page_id") == 1
+
+
+def test_no_page_body_is_shuffled_to_find_listed_pages(spark, made):
+    """Discovered addresses are compared with the small offers that were read from the pages."""
+    urls = dj.rendered_sitemap_urls(spark, made)
+    plan = ej.page_offers(spark, made, urls=urls)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftSemi") < plan.index("MapInArrow")

@@ -170,3 +170,9 @@ def test_no_page_body_is_shuffled_to_find_listed_pages(spark, made):
     urls = dj.rendered_sitemap_urls(spark, made)
     plan = ej.page_offers(spark, made, urls=urls)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("LeftSemi") < plan.index("MapInArrow")
+
+
+def test_current_prices_need_no_removal_of_copies(spark, made):
+    """Pages delivered twice cannot change a latest price, so the offers are not grouped by page first."""
+    plan = price_jobs.competitor_price_list(spark, made)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [page_id" not in plan and "Aggregate [ean" in plan

@@ -145,3 +145,11 @@ def test_scans_read_only_needed_columns(spark, small):
 def test_reachability_without_limit_follows_a_chain_to_its_end(spark):
     nodes = "abcdefghijkl"
     assert _reached(spark, "a", nodes, [a + b for a, b in zip(nodes[:-1], nodes[1:])]) == {n: i for i, n in enumerate(nodes)}
+
+
+def test_unmatched_rows_are_found_without_writing_the_delta(spark, small, monkeypatch):
+    """Only the catalog is written, not its copies for every shop."""
+    written = []
+    monkeypatch.setattr(catalog_jobs, "cut_lineage", lambda rows: written.append(rows.count()) or rows)
+    matching_jobs.unmatched_delta_rows(spark, small)
+    assert written == [catalog_jobs.clean_catalog_ids(spark, small).count()]

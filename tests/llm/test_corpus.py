@@ -95,7 +95,8 @@ def test_band_plan_reaches_recall():
     assert bands * rows <= 320 and 1 - (1 - 0.8 ** rows) ** bands >= 0.999
 
 
-def test_passages_equal_brute_force(docs, texts):
+def kept_of_passages(texts):
+    """What `without_repeats` says of each text, by comparing every string of 50 bytes."""
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):
         data = (text or "").encode()
@@ -108,8 +109,36 @@ def test_passages_equal_brute_force(docs, texts):
         kept = bytes(np.frombuffer(data, np.uint8)[~gone])
         spans = int(np.count_nonzero(np.diff(np.concatenate([[0], gone.astype(int)])) == 1))
         expected[i] = (len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
+    return expected
+
+
+def test_passages_equal_brute_force(docs, texts):
     got = repeated_passages.without_repeats(docs).drop("kept").collect()
-    assert {r.doc_id: tuple(r[1:]) for r in got} == expected
+    assert {r.doc_id: tuple(r[1:]) for r in got} == kept_of_passages(texts)
+
+
+def test_passages_in_odd_texts(spark):
+    rng = random.Random(5)
+    passage, other = (" ".join(words(rng, 40)) for _ in range(2))
+    own = [" ".join(words(rng, 12)) for _ in range(8)]
+    texts = {1: own[0] + passage + own[1], 2: None, 3: "", 4: passage[:49], 5: other + own[2] + other,
+             6: own[3] + passage[20:90] + own[4] + "|" + own[3] + passage[20:90] + own[4],     # cut, and twice in one text
+             7: passage[10:80] + other[30:], 8: own[3] + passage[20:90] + own[5], 9: passage, 10: "ab" * 90, 11: "ab" * 80}
+    rows = [*texts.items(), (6, texts[6]), (9, texts[9])]      # two rows come twice
+    got = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).drop("kept").collect()
+    expected = kept_of_passages(texts)
+    assert sorted(map(tuple, got)) == sorted((i, *expected[i]) for i, _ in rows)
+
+
+def test_keys_of_passages_are_shuffled_once(spark, docs):
+    docs = docs.select("doc_id", "text")
+    stretches = docs.join(repeated_passages._shared_keys(docs), "doc_id")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")      # else the plan shows this only after it ran
+    try:
+        plan = stretches._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("MapInArrow") == 1 and "ReusedExchange" in plan
 
 
 def test_repeated_words_and_lines(spark):

@@ -81,9 +81,12 @@ def listing_facts(spark: SparkSession, folder: str) -> DataFrame:
     search = F.col("discovery").startswith("search")
     pages = shop_pages(spark, folder, search, F.col("url").contains(SEARCH_PATH),
                        shop_cols=("base_url", "layout"))
-    facts = ex.extract(pages.select("page_id", "site", "base_url", "body"), ex.listing_rows,
-                       ex.LISTING_SCHEMA).dropDuplicates(["page_id"])
-    return facts.join(pages.select("page_id", "url", "layout").dropDuplicates(["page_id"]), "page_id")
+
+    def rows(row):
+        return [(*facts, row["url"], row["layout"]) for facts in ex.listing_rows(row)]
+
+    return ex.extract(pages.select("page_id", "site", "url", "base_url", "layout", "body"), rows,
+                      f"{ex.LISTING_SCHEMA}, url string, layout string").where("page_id IS NOT NULL").dropDuplicates(["page_id"])
 
 
 def listing_product_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from offerlens.operators import store as st
 from offerlens.operators.containment import contained_pairs
 from offerlens.operators.delta import catalog_delta
 from offerlens.operators.discovery import reachable_listings
-from offerlens.plans import catalog_jobs, matching_jobs, page_jobs
+from offerlens.plans import catalog_jobs, discovery_jobs, matching_jobs, page_jobs
 from offerlens.plans.store_jobs import insert_ignore
 
 CODES = st_.text(alphabet="AB12-", min_size=1, max_size=4)
@@ -153,3 +153,8 @@ def test_unmatched_rows_are_found_without_writing_the_delta(spark, small, monkey
     monkeypatch.setattr(catalog_jobs, "cut_lineage", lambda rows: written.append(rows.count()) or rows)
     matching_jobs.unmatched_delta_rows(spark, small)
     assert written == [catalog_jobs.clean_catalog_ids(spark, small).count()]
+
+
+def test_listings_are_read_in_one_scan_of_the_pages(spark, small):
+    plan = _executed_plan(discovery_jobs.listing_facts(spark, small))
+    assert plan.count("FileScan parquet [page_id") == 1

match_summary_by_shop: match offers to the catalog, not to every shop's copy

Symptom: The summary shuffled 25 MB on tables of sf0.1, far more than it reads, as each match rule moved the catalog once per shop.
Evidence: On tables ten times as large, three shuffles of the per-shop delta, 3 million rows each, made up 211 of 316 MB in the event log; the catalog itself has 84,198 rows.
Fix: The catalog is written once with the shops already searched per row. Offers are matched to it for all shops together, and rows that are not new for a shop are dropped afterwards. Substrings of catalog values are now found by a semi join, so only the codes can be broadcast, never the substrings, which grow with the catalog.
Effect: at 1 GB of input CPU 1432 -> 1019 s, shuffle 3.25 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.20 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 278 -> 231 MB; at 6 GB of input CPU 6260 -> 2652 s, shuffle 20.16 -> 7.82 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.19 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 337 -> 337 MB; with hot keys, at 1 GB of input CPU 1364 -> 878 s, shuffle 3.21 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.20 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 278 -> 381 MB.

@@ -30,12 +30,13 @@ def containment(codes: DataFrame, values: DataFrame) -> DataFrame:
 
     ``codes`` has one column ``code`` and ``values`` one column ``value``, both distinct and
     non-empty. Substrings are generated once per distinct value, whatever number of shops or rows
-    share it, and only for the lengths that occur among the codes.
+    share it, and only for the lengths that occur among the codes. The join is a semi join, so that Spark may
+    broadcast the codes but never the substrings, whose size it cannot foresee.
     """
     lengths = codes.select(F.collect_set(F.length("code"))).scalar()
     subs = (values.withColumn("_lengths", lengths)
             .select("value", F.explode(_substrings(F.col("value"), F.col("_lengths"))).alias("code")))
-    return subs.join(codes, "code").select("value", "code")
+    return subs.join(codes, "code", "left_semi").select("value", "code")
 
 
 def contained_pairs(codes: DataFrame, values: DataFrame, keys: list[str], code: str, value: str,

@@ -96,13 +96,34 @@ def has_rule(rule: str):
     return F.array_contains(F.col("match_rules"), rule)
 
 
+def _shop_pairs(codes: DataFrame, delta: DataFrame, code: str, value: str, kind: tuple = ()) -> DataFrame:
+    """``site, code, value, row_pos``: delta rows of a code's shop whose ``value`` contains it, within equal ``kind``.
+
+    A ``delta`` with ``searched`` shops is matched once for all shops, and then only rows new for the shop are kept.
+    """
+    if "searched" not in delta.columns:
+        return contained_pairs(codes, delta.select("site", *kind, "row_pos", value), ["site", *kind], code, value, ["row_pos"])
+    rows = contained_pairs(codes.select(*kind, code).distinct(), delta.select(*kind, "row_pos", "searched", value),
+                           list(kind), code, value, ["row_pos", "searched"])
+    return (codes.join(rows, [*kind, code]).where(~F.array_contains("searched", F.col("site")))
+            .select("site", code, value, "row_pos"))
+
+
 def sku_pairs(offers: DataFrame, delta_keyed: DataFrame) -> DataFrame:
     """``site, offer_key, row_pos, catalog_key``: each distinct offer key and the delta rows of its
-    shop whose catalog key contains it."""
-    codes = offers.where(has_rule("sku_contains") & F.col("offer_key").isNotNull()
-                         & (F.col("offer_key") != "")).select("site", "offer_key").distinct()
-    return contained_pairs(codes, delta_keyed.select("site", "row_pos", "catalog_key"),
-                           ["site"], "offer_key", "catalog_key", ["row_pos"])
+    shop whose catalog key contains it.
+
+    ``delta_keyed`` has the new rows of each ``site``, or the catalog with its ``sku_key`` and the shops that were
+    ``searched`` for each row, which takes far fewer rows.
+    """
+    codes = offers.where(has_rule("sku_contains") & F.col("offer_key").isNotNull() & (F.col("offer_key") != ""))
+    if "searched" not in delta_keyed.columns:
+        return _shop_pairs(codes.select("site", "offer_key").distinct(), delta_keyed, "offer_key", "catalog_key")
+    whole = F.coalesce(F.col("catalog_sku_rule") == "whole", F.lit(False)).alias("whole")
+    keys = delta_keyed.select("row_pos", "searched", F.inline(F.array(
+        F.struct(F.lit(True).alias("whole"), F.col("sku").alias("catalog_key")),
+        F.struct(F.lit(False).alias("whole"), F.col("sku_key").alias("catalog_key")))))
+    return _shop_pairs(codes.select("site", "offer_key", whole).distinct(), keys, "offer_key", "catalog_key", ("whole",))
 
 
 def barcode_pieces(offers: DataFrame, rule: str) -> DataFrame:
@@ -114,11 +135,13 @@ def barcode_pieces(offers: DataFrame, rule: str) -> DataFrame:
 
 def ean_pairs(offers: DataFrame, delta: DataFrame) -> DataFrame:
     """``site, ean_t, row_pos, catalog_ean``: each distinct offer barcode and the delta rows of its
-    shop whose barcode contains it (or one of its pieces); a row hit by several pieces counts once."""
+    shop whose barcode contains it (or one of its pieces); a row hit by several pieces counts once.
+
+    ``delta`` may also be the catalog with the shops ``searched``, as in `sku_pairs`.
+    """
     pieces = barcode_pieces(offers, "ean_contains")
-    codes = pieces.select("site", "piece").distinct()
-    hits = contained_pairs(codes, delta.select("site", "row_pos", F.col("ean").alias("catalog_ean")),
-                           ["site"], "piece", "catalog_ean", ["row_pos"])
+    hits = _shop_pairs(pieces.select("site", "piece").distinct(), delta.withColumn("catalog_ean", F.col("ean")),
+                       "piece", "catalog_ean")
     return (pieces.join(hits, ["site", "piece"])
             .select("site", "ean_t", "row_pos", "catalog_ean").distinct())
 
@@ -142,7 +165,10 @@ def ordered_list(pairs: DataFrame, keys: list[str], value: str, alias: str) -> D
 
 def matched_offers(offers: DataFrame, delta_keyed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Offers of containment-rule shops with at least one pair or ``any_ean`` hit, once per offer
-    row, with ``sku_matches`` and ``ean_matches`` lists and the ``any_ean`` flag."""
+    row, with ``sku_matches`` and ``ean_matches`` lists and the ``any_ean`` flag.
+
+    ``delta_keyed`` is what `sku_pairs` takes.
+    """
     cand = offers.where(has_rule("sku_contains") | has_rule("ean_contains"))
     sku_lists = ordered_list(sku_pairs(cand, delta_keyed), ["site", "offer_key"], "catalog_key",
                              "sku_matches")

@@ -18,6 +18,7 @@ from offerlens.functions.text import company_label as company_label_of
 from offerlens.functions.text import ean13_valid, normalize_space
 from offerlens.functions.urls import search_url
 from offerlens.operators.delta import catalog_delta as delta_of
+from offerlens.operators.delta import new_rows as rows_per_shop
 from offerlens.operators.delta import search_terms, searched_catalog, with_catalog_keys
 from offerlens.plans import sql_rules as q
 from offerlens.session import cut_lineage, spread
@@ -44,13 +45,17 @@ def written_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return cut_lineage(searched_catalog(_keyed_catalog(spark, folder), arch, carry=("sku_key",)))
 
 
-def written_delta(spark: SparkSession, folder: str) -> DataFrame:
+def written_delta(spark: SparkSession, folder: str, catalog: DataFrame | None = None) -> DataFrame:
     """``shop_delta`` written once to the checkpoint folder, for jobs that read it several times.
 
     Matching reads the delta once per rule and once more to join pairs back to catalog rows;
     without the write each read would recompute the archive lookups and the per-shop explode.
+    A job that already has the `written_catalog` gives it, and only the explode is left to do.
     """
-    return cut_lineage(shop_delta(spark, folder))
+    if catalog is None:
+        return cut_lineage(shop_delta(spark, folder))
+    shops = t.profiles(spark, folder)
+    return with_catalog_keys(rows_per_shop(catalog, shops, carry=("sku_key",)), shops)
 
 
 def clean_catalog_ids(spark: SparkSession, folder: str) -> DataFrame:

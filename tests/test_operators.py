@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 from collections import Counter
 
@@ -11,9 +12,10 @@ from hypothesis import strategies as st_
 
 from pyspark.sql import functions as F
 
+from offerlens.operators import matching
 from offerlens.operators import store as st
 from offerlens.operators.containment import contained_pairs
-from offerlens.operators.delta import catalog_delta
+from offerlens.operators.delta import catalog_delta, new_rows, with_catalog_keys
 from offerlens.operators.discovery import reachable_listings
 from offerlens.plans import catalog_jobs, discovery_jobs, matching_jobs, page_jobs
 from offerlens.plans.store_jobs import insert_ignore
@@ -155,6 +157,30 @@ def test_unmatched_rows_are_found_without_writing_the_delta(spark, small, monkey
     assert written == [catalog_jobs.clean_catalog_ids(spark, small).count()]
 
 
+def test_pairs_with_the_searched_catalog_are_those_with_the_delta(spark):
+    shops = spark.createDataFrame([("x", "whole"), ("y", "segment"), ("z", "segment")], "site string, catalog_sku_rule string")
+    catalog = spark.createDataFrame(
+        [(1, "871", "AB-1234", "a", "1234", ["z"]), (2, "871", "AB-1234", "a", "1234", []), (3, None, None, None, None, []),
+         (4, "99871", "1234-AB", None, "1234", ["x", "y", "z"]), (5, "", "B-12345", "b", "12345", ["y"])],
+        "row_pos long, ean string, sku string, name string, sku_key string, searched array<string>")
+    delta = with_catalog_keys(new_rows(catalog, shops, carry=("sku_key",)), shops)
+    rules = ["sku_contains", "ean_contains"]
+    offers = spark.createDataFrame(
+        [(site, rule, rules, key, ean) for site, rule in (("x", "whole"), ("y", "segment"), ("z", "segment"))
+         for key, ean in (("B-1", "871"), ("1234", "87|5|71"), ("1234", None), (None, ""), ("", "0"))]
+        + [("x", "whole", ["raw_ids"], "5", "1")],
+        "site string, catalog_sku_rule string, match_rules array<string>, offer_key string, ean_t string")
+    for pairs in (matching.sku_pairs, matching.ean_pairs):
+        found, expected = (pairs(offers, rows) for rows in (catalog, delta))
+        assert found.columns == expected.columns
+        assert Counter(found.collect()) == Counter(expected.collect()) and expected.count() > 3
+
+
+def test_summary_does_not_shuffle_the_catalog_once_per_shop(spark, small):
+    plan = _executed_plan(matching_jobs.match_summary_by_shop(spark, small))
+    assert not re.search(r"hashpartitioning\(site#\d+, catalog_(key|ean)#", plan)
+
+
 def test_listings_are_read_in_one_scan_of_the_pages(spark, small):
     plan = _executed_plan(discovery_jobs.listing_facts(spark, small))
     assert plan.count("FileScan parquet [page_id") == 1
